@@ -40,14 +40,13 @@ def assign_windows(df: DataFrame, ts_col: str = "ts", size: str = "3 seconds",
 def window_sums(df: DataFrame, key: str = "payer", size: str = "3 seconds",
                 slide: str = "1 second") -> DataFrame:
     """Amount sums per key and sliding window, carrying the first row's fields."""
-    first = F.min(F.struct("seq", "payee", "code"))
+    first = F.min_by(F.struct("payee", "code"), "seq")
     return (assign_windows(df, "ts", size, slide)
             .groupBy(key, "window_start", "window_end")
             .agg(F.sum("amount").alias("amount_sum"), F.count(F.lit(1)).alias("row_count"),
-                 first.alias("_f"))
-            .select(key, "window_start", "window_end", "amount_sum", "row_count",
-                    F.col("_f.seq").alias("first_seq"), F.col("_f.payee").alias("first_payee"),
-                    F.col("_f.code").alias("first_code")))
+                 F.min("seq").alias("first_seq"), first.alias("_f"))
+            .select(key, "window_start", "window_end", "amount_sum", "row_count", "first_seq",
+                    F.col("_f.payee").alias("first_payee"), F.col("_f.code").alias("first_code")))
 
 
 def label_lateness(assigned: DataFrame, allowed_lateness_ms: int = 0) -> DataFrame:

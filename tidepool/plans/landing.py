@@ -217,3 +217,55 @@ def word_total_merge(spark: SparkSession, base: str, table: str | None = None) -
 
         result = vt.apply(version, merge)
     return result
+
+
+CHANGED_FILE_REINGEST_SQL = """
+WITH l AS (SELECT DISTINCT path, mtime FROM file_lines WHERE mtime < TIMESTAMPTZ '2026-03-05 00:00:00+00')
+SELECT f.path, f.mtime AT TIME ZONE 'UTC' AS mtime, f.line_no, f.value,
+       EXISTS (SELECT 1 FROM l WHERE l.path = f.path AND l.mtime < f.mtime) AS reingest
+FROM file_lines f WHERE f.mtime >= TIMESTAMPTZ '2026-03-05 00:00:00+00'
+"""
+
+
+def changed_file_reingest(spark: SparkSession, base: str, cutoff: str = "2026-03-05 00:00:00",
+                          ledger: str | None = None) -> DataFrame:
+    """Re-reads in full every file version changed since the last ingest.
+
+    The ledger is seeded with the versions before ``cutoff`` (already
+    ingested); versions not in it are delivered whole and then recorded.
+    """
+    from tidepool.operators.ingest import read_ledger, record_versions, unseen_versions
+
+    lines = _lines(spark, base)
+    ledger_path = ledger or scratch_path(spark, "ingest-ledger")
+    before = F.col("mtime") < F.to_timestamp(F.lit(cutoff))
+    record_versions(lines.where(before), ledger_path)
+    delivered = unseen_versions(lines, read_ledger(spark, ledger_path))
+    out = scratch_path(spark, "reingest")
+    delivered.write.mode("overwrite").parquet(out)
+    record_versions(spark.read.parquet(out), ledger_path)
+    return spark.read.parquet(out)
+
+
+LANDING_DIRECTORY_LINES_SQL = """
+SELECT path, mtime AT TIME ZONE 'UTC' AS mtime, line_no, value FROM file_lines
+"""
+
+
+def landing_directory_lines(spark: SparkSession, base: str, ledger: str | None = None) -> DataFrame:
+    """Every line of each new or modified file version, modified files re-read in full.
+
+    One scan of the landing listing against an empty ledger: every version
+    is new, so the result holds every line of every version. The watching
+    job (``tidepool.jobs landing-lines``) repeats such scans over a real
+    directory.
+    """
+    from tidepool.operators.ingest import read_ledger, record_versions, unseen_versions
+
+    ledger_path = ledger or scratch_path(spark, "landing-ledger")
+    delivered = unseen_versions(_lines(spark, base), read_ledger(spark, ledger_path))
+    out = scratch_path(spark, "landing-lines")
+    delivered.drop("reingest").write.mode("overwrite").parquet(out)
+    result = spark.read.parquet(out)
+    record_versions(result, ledger_path)
+    return result

@@ -328,3 +328,55 @@ def timed_batch_sink(spark: SparkSession, base: str, size: int = 1000,
 
     write_chunks(chunks, out, ["topic", "partition"])
     return chunks.select("topic", "partition", "offset", "minute", "chunk_no", "chunk_rows")
+
+
+def window_count_upsert(spark: SparkSession, base: str, batch_rows: int = 100_000,
+                        table: str | None = None) -> DataFrame:
+    """10-minute window counts kept in a table, merged batch by batch.
+
+    The log is cut into batches of ``batch_rows`` consecutive records (by
+    seq); each batch's counts by own payload time are added to the table by
+    window_start, so late records land in their own window instead of being
+    moved forward. Re-running a batch rewrites its version of the table
+    rather than adding its counts twice.
+    """
+    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+    from tidepool.sinks.upsert import VersionedTable, merge_add
+
+    log = _topic(spark, base)
+    numbered = T.running_record_count(log).withColumn(
+        "_batch", ((F.col("running_count") - 1) / F.lit(batch_rows)).cast("long"))
+    valid = (T.valid_times(log.select("seq", "value"))
+             .join(numbered.select("seq", "_batch"), "seq")
+             .withColumn("window_start", window_start_of("event_ts", 600)))
+    valid = valid.select("_batch", "window_start").checkpoint(eager=True)
+    schema = StructType([StructField("window_start", TimestampType()),
+                         StructField("count", LongType()), StructField("revisions", LongType())])
+    vt = VersionedTable(spark, table or scratch_path(spark, "window-counts"), schema)
+    batches = [r[0] for r in numbered.select("_batch").distinct().orderBy("_batch").collect()]
+    result = vt.read(-1)
+    for version, b in enumerate(batches):
+        counts = (valid.where(F.col("_batch") == b).groupBy("window_start")
+                       .agg(F.count(F.lit(1)).alias("count")))
+        result = vt.apply(version, lambda t, c=counts: merge_add(t, c, ["window_start"], "count",
+                                                                   "revisions"))
+    return result.select("window_start",
+                         (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+                         "count", "revisions")
+
+
+def topic_relay_exactly_once(spark: SparkSession, base: str, sink_topic: str = "ledger.relay",
+                             output: str | None = None) -> DataFrame:
+    """Relays every record's payload to a sink topic, once, as keyless records.
+
+    The batch form of the relay: each source record becomes one output
+    record naming its target topic, keyed for idempotent writes by its
+    source position. The streaming relay with checkpointed restarts lives in
+    ``tidepool.streaming.relay``.
+    """
+    from tidepool.streaming.relay import relay_records
+
+    out = output or scratch_path(spark, "relay")
+    relay_records(_topic(spark, base), sink_topic).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

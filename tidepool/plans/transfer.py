@@ -240,3 +240,21 @@ def interval_snapshot_window(spark: SparkSession, base: str, output: str | None
         result.write.mode("overwrite").parquet(output)
         return spark.read.parquet(output)
     return result
+
+
+def transfer_window_audit(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Replays transfers in arrival order through count-fired sliding windows
+    and writes numbered audit lines (early and final sums per payer window).
+
+    Reads transfers with the fixed schema, skips rows whose time does not
+    parse, keeps event time from decreasing, and writes the audit log as
+    text (one line per emission, in audit order) plus a table under ``output``.
+    """
+    from tidepool.operators.audit import audit_replay
+
+    out = output or scratch_path(spark, "transfer-audit")
+    emissions = audit_replay(_timed(spark, base))
+    emissions.write.mode("overwrite").parquet(f"{out}/table")
+    result = spark.read.parquet(f"{out}/table")
+    result.orderBy("audit_no").select("line").write.mode("overwrite").text(f"{out}/log")
+    return result

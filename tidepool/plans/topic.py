@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.times import window_start_of
 from tidepool.operators import topics as T
+from tidepool.operators.ordering import bucket_width
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
@@ -258,24 +259,31 @@ def topic_window_report(spark: SparkSession, base: str, output: str | None = Non
                         show: bool = False) -> DataFrame:
     """Topic to 10-minute window counts with late records moved forward.
 
-    Decodes payload times (invalid records to a quarantine), replaces each
-    time by the greatest seen so far, counts per window and renders report
-    lines. A side output holds runs of consecutive valid records per topic
-    partition. Outputs go under ``output`` (``report``, ``quarantine``,
-    ``runs``).
+    Decodes payload times once into ``valid`` (invalid records go to
+    ``quarantine``), replaces each time by the greatest seen so far, counts
+    per window and renders report lines (``report``). A side output holds
+    runs of consecutive valid records per topic partition (``runs``). All
+    go under ``output``.
     """
     out = output or scratch_path(spark, "topic-window-report")
-    valid, quarantine = T.decode_records(_topic(spark, base))
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    moved = T.monotonic_time(valid.select("seq", "topic", "partition", "event_ts"))
+    decoded = T.with_payload_time(_topic(spark, base)).select(
+        "seq", "topic", "partition", "offset", "value", "event_ts", "reason")
+    decoded.where(F.col("reason").isNotNull()).drop("event_ts").write.mode("overwrite").parquet(
+        f"{out}/quarantine")
+    decoded.where(F.col("reason").isNull()).select("seq", "topic", "partition", "event_ts") \
+        .write.mode("overwrite").parquet(f"{out}/valid")
+    valid = spark.read.parquet(f"{out}/valid")
+    width = bucket_width(valid, "seq")
+    moved = T.monotonic_time(valid, width=width)
     report = T.window_report(T.tumbling_counts(moved, "assigned_ts"))
     report.write.mode("overwrite").parquet(f"{out}/report")
-    T.partition_runs(valid.select("seq", "topic", "partition")).write.mode("overwrite").parquet(
-        f"{out}/runs")
+    T.partition_runs(valid.select("seq", "topic", "partition"), width=width) \
+        .write.mode("overwrite").parquet(f"{out}/runs")
     result = spark.read.parquet(f"{out}/report")
     if show:
-        for row in result.orderBy("window_start").select("report").toLocalIterator():
-            print(row["report"])
+        from tidepool.sinks.console import print_column
+
+        print_column(result, "report")
     return result
 
 

@@ -10,6 +10,7 @@ from tidepool.functions.times import display_time, parse_compact_time
 
 
 def test_payload_time(spark):
+    # Payloads made up for the test, including deliberately corrupted bytes.
     cases = [
         (b"1772409600000,a,b", 1772409600000, None),
         (b"+1772409600000,x", 1772409600000, None),
@@ -30,6 +31,7 @@ def test_payload_time(spark):
 
 
 def test_compact_time(spark):
+    # Time texts made up for the test: valid, impossible dates, cut short, ISO form.
     rows = [("20200506211010555",), ("20260230001002204",), ("20260302991002204",),
             ("2026030200100220",), ("2026-03-02 00:44:28.030",), (None,), (" 0260302001002204",)]
     df = spark.createDataFrame(rows, "t string")

@@ -62,7 +62,7 @@ def _hb(spark, rows):
 
 
 def test_heartbeat_alert_trace(spark):
-    # Heartbeats in epoch ms: stale, equal and exactly-at-deadline arrivals.
+    # Heartbeats made up for the test, in epoch ms: stale, equal and exactly-at-deadline arrivals.
     rows = [(1, "1", 0, 0), (2, "1", 3000, 3000), (3, "1", 2000, 6000), (4, "1", 3000, 7000),
             (5, "1", 15000, 15000), (6, "2", 18000, 18000), (7, "2", 23000, 23000),
             (8, "2", None, 26000)]

@@ -110,3 +110,14 @@ def test_rolling_counts_small_buckets(spark):
     got = WD.rolling_counts(WD.tokenize(df), lines_per_bucket=2).where("word = 'the'")
     ns = [r.n for r in got.orderBy("line_no", "pos").collect()]
     assert ns == list(range(1, len(ns) + 1))
+
+
+def test_session_snapshots_trace(spark):
+    rows = [(i, "p", dt.datetime.fromtimestamp(s, UTC), a)
+            for i, (s, a) in enumerate([(0.5, 1), (2.5, 2), (25, 4), (100, 8)])]
+    df = spark.createDataFrame(rows, "seq long, payer string, ts timestamp, amount long")
+    got = sorted((round(r.tick.timestamp(), 3), r.pane, r.amount_sum, r.row_count)
+                 for r in W.session_snapshots(W.sessions(df, bucket_s=20)).collect())
+    assert got == [(10.0, "snapshot", 3, 2), (20.0, "snapshot", 3, 2), (30.0, "snapshot", 7, 3),
+                   (40.0, "snapshot", 7, 3), (50.0, "snapshot", 7, 3), (54.999, "final", 7, 3),
+                   (110.0, "snapshot", 8, 1), (120.0, "snapshot", 8, 1), (129.999, "final", 8, 1)]

@@ -59,15 +59,15 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | None = None,
-                budget: int | None = None, max_epochs: int = 4, flatten: float = 0.7,
+                budget: float = 1.5, max_epochs: int = 4, flatten: float = 0.85,
                 seed: int = 1, domain: Column | None = None) -> DataFrame:
     """Draw documents so that sources reach their target weights.
 
     ``weights`` holds target weights by level ("domain", "lang", "source") and
     name; names missing there weigh 1, and a level without weights goes by
-    tokens to the power ``flatten``, which lifts small sources. ``budget`` is
-    in words and defaults to all words of ``docs``. ``domain`` is a column over
-    ``docs``; by default the letters that begin the source's name.
+    tokens to the power ``flatten``, which lifts small sources. ``budget`` is the
+    number of words to draw, as a multiple of the words in ``docs``. ``domain`` is a
+    column over ``docs``; by default the letters that begin the source's name.
 
     Returns the drawn rows of ``docs`` with mix_domain, mix_epoch and mix_tokens
     (columns of ``docs`` with these names are replaced). A leaf takes its
@@ -87,8 +87,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | No
                                F.col("mix_tokens").alias("tokens")), "sizes")
     leaves = narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
     total, count = narrow.agg(F.sum("tokens"), F.count(F.lit(1))).first()
-    shares = leaf_budgets(leaves, (total or 0) if budget is None else budget,
-                          weights or {}, flatten, max_epochs)
+    shares = leaf_budgets(leaves, budget * (total or 0), weights or {}, flatten, max_epochs)
     whole = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + F.lit(1e-9))
     shares = stage(shares.select(
         *LEVELS, whole.alias("epochs"), (F.col("budget") - whole * F.col("tokens")).alias("rest")), "budgets")

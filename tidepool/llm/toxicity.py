@@ -257,6 +257,20 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return rows.select("doc_id", (1 / (1 + F.exp(-total))).alias("score"))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``limit``, with all their columns."""
+    weights = np.array(model.weights)
+    most = math.log(limit / (1 - limit))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        reader = _Reader(model.terms)
+        for batch in batches:
+            found = [np.dot(weights[:-1], reader.features(t.as_py())) + weights[-1] for t in batch["text"]]
+            yield batch.filter(pa.array([total < most for total in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(doc_id: str = "doc_id"):
     """A fifth of the ids, which training never sees."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0, F.lit(False))

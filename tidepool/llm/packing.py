@@ -13,6 +13,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tidepool.llm.common import read_table, stage
 from tidepool.llm.words import find_words
 
 PIECES_PER_GROUP = 20_000
-_CACHED_WORDS = 500_000
+_CACHED_WORDS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -34,44 +35,56 @@ class Capacity:
     documents: int = 4096
     cost: int = 4096 * 4096
 
-    def vector(self) -> np.ndarray:
-        return np.array([self.tokens, self.documents, self.cost], dtype=np.float64)
 
+class WordTokens:
+    """Token ids of texts for tokenizers that never join text across white space.
 
-@lru_cache(maxsize=2)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path), {}
+    Every distinct word is encoded once; its ids are looked up from then on.
+    """
 
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.encoder = Tokenizer.from_file(path)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.words = np.zeros(0, np.uint64)  # sorted hashes
+        self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.uint32)
+
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        codes = [code.ids for code in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
+        new = np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))
+        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        words = np.concatenate([self.words, hashes])
+        order = np.argsort(words, kind="stable")
+        self.ids = np.concatenate([self.ids, new])
+        self.words, self.begins, self.sizes = words[order], begins[order], np.concatenate([self.sizes, sizes])[order]
+
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        if len(self.words) > _CACHED_WORDS:
+            self._forget()
+        words = find_words(texts)
+        distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+        missing = np.flatnonzero(~np.isin(distinct, self.words, assume_unique=True))
+        if len(missing):
+            data, places = words.data.tobytes(), first[missing]
+            self._learn(distinct[missing], [data[a:b].decode("utf-8", "replace") for a, b in zip(
+                words.starts[places].tolist(), words.ends[places].tolist(), strict=True)])
+        place = np.searchsorted(self.words, distinct)[inverse]
+        sizes = self.sizes[place]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        ids = self.ids[np.repeat(self.begins[place] - ends[:-1], sizes) + np.arange(ends[-1])]
+        bounds = ends[words.bounds]
+        return (ids[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True))
 
-def token_ids(texts: pa.Array, tokenizer: str) -> Iterator[np.ndarray]:
-    """Token ids of each text.
 
-    For tokenizers that never join text across white space: every distinct word
-    is encoded once and its ids are looked up from then on.
-    """
-    encoder, known = _tokenizer(tokenizer)
-    if len(known) > _CACHED_WORDS:
-        known.clear()
-    words = find_words(texts)
-    distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    missing = [i for i, h in enumerate(distinct.tolist()) if h not in known]
-    places = first[missing]
-    new = [words.data[a:b].tobytes().decode("utf-8", "replace")
-           for a, b in zip(words.starts[places], words.ends[places], strict=True)]
-    for i, code in zip(missing, encoder.encode_batch(new, add_special_tokens=False), strict=True):
-        known[int(distinct[i])] = np.array(code.ids, dtype=np.uint32)
-    ids = [known[h] for h in distinct.tolist()]
-    sizes = np.array([len(x) for x in ids], dtype=np.int64)
-    flat = np.concatenate(ids) if ids else np.zeros(0, np.uint32)
-    begins = np.cumsum(sizes) - sizes
-    for low, high in zip(words.bounds[:-1], words.bounds[1:], strict=True):
-        own = inverse[low:high]
-        n = sizes[own]
-        ends = np.cumsum(n)
-        total = int(ends[-1]) if len(ends) else 0
-        yield flat[np.repeat(begins[own] - (ends - n), n) + np.arange(total)]
+@lru_cache(maxsize=2)
+def _tokenizer(path: str) -> WordTokens:
+    """One for all tasks of a worker, which goes on with the words it has met."""
+    return WordTokens(path)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int,
@@ -83,10 +96,10 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int,
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
+            for at in range(0, len(batch), 2000):
+                part = batch.slice(at, 2000)
                 out: list[tuple] = []
-                for doc_id, ids in zip(part["doc_id"].to_pylist(), token_ids(part["text"], tokenizer), strict=True):
+                for doc_id, ids in zip(part["doc_id"].to_pylist(), _tokenizer(tokenizer).encode(part["text"]), strict=True):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for k, start in enumerate(range(0, len(ids), max_tokens)):
                         cut = ids[start:start + max_tokens]
@@ -109,42 +122,41 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     residuals are interchangeable, so they are kept as one entry with a list.
     A piece above a capacity gets a sequence of its own.
     """
-    limit = capacity.vector()
+    limit = (capacity.tokens, capacity.documents, capacity.cost)
     where, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
-    residual = np.empty((1024, 3))
+    residual = np.full((3, 1024), -1.0)
     members: list[list[int]] = []
     entry_of: dict[tuple, int] = {}
     free: list[int] = []
     opened = 0
-    for i in np.argsort(-lengths, kind="stable"):
+    for i in np.argsort(-lengths, kind="stable").tolist():
         n = int(lengths[i])
-        need = np.array([n, 1, float(n) * n])
-        after = residual[:len(members)] - need
-        norm = np.where((after >= 0).all(axis=1), ((after / limit) ** 2).sum(axis=1), np.inf)
+        tokens, documents, cost = residual[:, :len(members)] - [[n], [1], [n * n]]
+        norm = (tokens / limit[0]) ** 2 + (documents / limit[1]) ** 2 + (cost / limit[2]) ** 2
+        norm[(tokens < 0) | (documents < 0) | (cost < 0)] = np.inf
         best = int(norm.argmin()) if len(norm) else -1
         if best >= 0 and norm[best] < np.inf:
-            left, sequence = after[best].copy(), members[best].pop()
+            left, sequence = (tokens[best], documents[best], cost[best]), members[best].pop()
             if not members[best]:
-                del entry_of[tuple(residual[best])]
-                residual[best] = -1
+                del entry_of[tuple(residual[:, best])]
+                residual[:, best] = -1
                 free.append(best)
         else:
-            left, sequence = limit - need, opened
+            left, sequence = (limit[0] - n, limit[1] - 1, limit[2] - n * n), opened
             opened += 1
         where[i], offset[i] = sequence, limit[0] - left[0] - n
-        if (left[:2] <= 0).any() or left[2] <= 0:
+        if min(left) <= 0:
             continue
-        key = tuple(left)
-        if key not in entry_of:
+        if left not in entry_of:
             if free:
-                entry_of[key] = free.pop()
+                entry_of[left] = free.pop()
             else:
-                entry_of[key] = len(members)
+                entry_of[left] = len(members)
                 members.append([])
-                if len(members) > len(residual):
-                    residual = np.concatenate([residual, np.empty_like(residual)])
-            residual[entry_of[key]] = left
-        members[entry_of[key]].append(sequence)
+                if len(members) > residual.shape[1]:
+                    residual = np.hstack([residual, np.full_like(residual, -1.0)])
+            residual[:, entry_of[left]] = left
+        members[entry_of[left]].append(sequence)
     return where, offset
 
 

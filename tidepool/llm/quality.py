@@ -21,9 +21,21 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 
 
-def repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and those within a run of 8 words that the text repeats."""
+_IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS.encode()))
+
+
+def word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Counts over the words of each text.
+
+    n_repeat_words are those within a run of 8 words that the text repeats.
+    """
     words = find_words(texts)
+
+    def inside(counted: np.ndarray) -> np.ndarray:
+        sums = np.concatenate([[0], np.cumsum(counted, dtype=np.int64)])
+        per_word = np.concatenate([[0], np.cumsum(sums[words.ends] - sums[words.starts])])
+        return per_word[words.bounds[1:]] - per_word[words.bounds[:-1]]
+
     runs, first = windows(words.hashes(), words.bounds, WINDOW)
     text = np.searchsorted(words.bounds, first, side="right") - 1
     order = np.lexsort((runs, text))
@@ -35,14 +47,15 @@ def repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     np.add.at(edges, first[repeated], 1)
     np.add.at(edges, first[repeated] + WINDOW, -1)
     covered = np.concatenate([[0], np.cumsum(np.cumsum(edges)[:len(words.starts)] > 0)])
-    return words.counts(), covered[words.bounds[1:]] - covered[words.bounds[:-1]]
+    return {"n_words": words.counts(), "word_chars": inside(words.data & 0xC0 != 0x80),
+            "n_symbols": inside(_IS_SYMBOL[words.data]),
+            "n_repeat_words": covered[words.bounds[1:]] - covered[words.bounds[:-1]]}
 
 
-@F.arrow_udf(T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_repeat_words", T.LongType())]))
+@F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")]))
 def _word_counts(texts: pa.Array) -> pa.Array:
-    n_words, n_repeat = repeated_words(texts)
-    return pa.StructArray.from_arrays(
-        [pa.array(n_words, pa.int64()), pa.array(n_repeat, pa.int64())], ["n_words", "n_repeat_words"])
+    counts = word_counts(texts)
+    return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in counts.values()], list(counts))
 
 
 def repeated_host_lines(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
@@ -82,13 +95,10 @@ def quality_verdicts(docs: DataFrame, host_col: str = "source", id_col: str = "d
     with_word = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     counts = stage(own.withColumn("lines", with_word).select(
         "doc_id", "version", _word_counts("text").alias("words"),
-        F.length(F.translate("text", SPACE, "")).cast("long").alias("word_chars"),
-        (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-    ).select("doc_id", "version", "words.*", "word_chars", "n_symbols", "n_dup_lines"), "counts")
+    ).select("doc_id", "version", "words.*", "n_dup_lines"), "counts")
 
-    normal = F.transform(F.split("text", "\n"), lambda x: F.regexp_replace(
-        F.lower(F.btrim(x, F.lit(SPACE))), r"[0-9]+", "0"))
+    normal = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, F.lit(SPACE)))
     keyed = own.select("doc_id", "version", "host", F.filter(normal, lambda x: x != "").alias("lines"))
     longest = F.array_max(F.transform("lines", lambda x: F.struct(F.length(x), F.xxhash64(x))))
     lines = stage(keyed.select("doc_id", "version", "host", F.xxhash64(longest).alias("family"),

@@ -22,7 +22,7 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
 def _cell(v):
     if v is None or v is pd.NA or v is pd.NaT or (isinstance(v, float) and math.isnan(v)):
         return None
-    if isinstance(v, (pd.Timestamp, dt.datetime)):
+    if isinstance(v, (pd.Timestamp, dt.date)):
         ts = pd.Timestamp(v)
         if ts.tzinfo is not None:
             ts = ts.tz_convert("UTC").tz_localize(None)

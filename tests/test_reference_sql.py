@@ -22,6 +22,10 @@ CASES = [
     (topic.topic_window_report, topic.TOPIC_WINDOW_REPORT_SQL),
     (topic.partition_quota_read, topic.PARTITION_QUOTA_READ_SQL),
     (topic.timed_batch_sink, topic.TIMED_BATCH_SINK_SQL),
+    (topic.partition_payload_lag, topic.PARTITION_PAYLOAD_LAG_SQL),
+    (topic.topic_compaction, topic.TOPIC_COMPACTION_SQL),
+    (transfer.transfer_payer_daily_totals, transfer.TRANSFER_PAYER_DAILY_TOTALS_SQL),
+    (heartbeat.server_flapping_report, heartbeat.SERVER_FLAPPING_SQL),
     (transfer.normalize_transfer_times, transfer.NORMALIZE_TRANSFER_TIMES_SQL),
     (transfer.transfer_records_load, transfer.TRANSFER_RECORDS_LOAD_SQL),
     (transfer.transfer_dedup, transfer.TRANSFER_DEDUP_SQL),

@@ -38,7 +38,7 @@ def _quota(spark, a):
 
     partition_quota_read(spark, a.input, cap=a.cap, output=a.output)
     if a.print:
-        spark.read.parquet(f"{a.output}/report").orderBy("topic", "partition").show(1000, False)
+        print_column(spark.read.parquet(f"{a.output}/report").select(F.to_json(F.struct("*")).alias("row")), "row")
 
 
 def _chunks(spark, a):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import heartbeats as H
@@ -177,3 +177,23 @@ def server_status_upsert(spark: SparkSession, base: str, table: str | None = Non
 
     hb = _heartbeats(spark, base)
     return merge_status_batches(spark, hb, table or scratch_path(spark, "server-status"))
+
+
+SERVER_FLAPPING_SQL = f"""
+WITH s AS (SELECT *, lag(is_online) OVER (PARTITION BY server_id ORDER BY arrival_ts, seq) AS before
+           FROM ({_ACCEPTED_SQL}) WHERE is_online IS NOT NULL)
+SELECT server_id, date_trunc('hour', arrival_ts) AS hour, count(*) AS changes,
+       count(*) FILTER (before) AS went_offline
+FROM s WHERE before <> is_online GROUP BY ALL HAVING count(*) > 10
+"""
+
+
+def server_flapping_report(spark: SparkSession, base: str, more_than: int = 10) -> DataFrame:
+    """Servers whose reported state changes more than ``more_than`` times in an hour."""
+    states = H.accept(_heartbeats(spark, base)).filter("is_online IS NOT NULL").select(
+        "server_id", "seq", "arrival_ts", "is_online")
+    in_order = Window.partitionBy("server_id").orderBy("arrival_ts", "seq")
+    changes = states.withColumn("before", F.lag("is_online").over(in_order)).filter("before <> is_online")
+    return (changes.groupBy("server_id", F.date_trunc("hour", "arrival_ts").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("changes"), F.count_if("before").alias("went_offline"))
+            .filter(F.col("changes") > more_than))

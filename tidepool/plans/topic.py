@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.payload import MAX_TIMESTAMP_MS, payload_time_ms
 from tidepool.functions.times import window_start_of
 from tidepool.operators import topics as T
 from tidepool.operators.ordering import bucket_width
@@ -327,15 +328,16 @@ def timed_batch_sink(spark: SparkSession, base: str, size: int = 1000,
     """Hands records to per-partition writers in chunks of at most ``size`` rows per minute.
 
     Each chunk is written under a stable chunk id (topic, partition, minute,
-    chunk_no) with dynamic partition overwrite, so a retried chunk replaces
+    chunk_no) into the folder of its day and hour, so a retried chunk replaces
     its own rows and never duplicates them; empty chunks cannot arise.
     """
     out = output or scratch_path(spark, "timed-chunks")
     chunks = T.minute_chunks(_topic(spark, base), size)
     from tidepool.sinks.chunks import write_chunks
 
-    write_chunks(chunks, out, ["topic", "partition"])
-    return chunks.select("topic", "partition", "offset", "minute", "chunk_no", "chunk_rows")
+    chunks = chunks.withColumn("hour", F.date_format("minute", "yyyyMMddHH"))
+    written = write_chunks(chunks, out, ["hour"], ["topic", "partition", "minute", "chunk_no"])
+    return written.select("topic", "partition", "offset", "minute", "chunk_no", "chunk_rows")
 
 
 def window_count_upsert(spark: SparkSession, base: str, batch_rows: int = 100_000,
@@ -374,17 +376,57 @@ def window_count_upsert(spark: SparkSession, base: str, batch_rows: int = 100_00
                          "count", "revisions")
 
 
-def topic_relay_exactly_once(spark: SparkSession, base: str, sink_topic: str = "ledger.relay",
-                             output: str | None = None) -> DataFrame:
-    """Relays every record's payload to a sink topic, once, as keyless records.
+PARTITION_PAYLOAD_LAG_SQL = f"""
+WITH p AS (SELECT topic, "partition", timestamp, {_PAYLOAD_MS_SQL} AS p_ms FROM topic_log),
+v AS (SELECT topic, "partition", date_trunc('hour', timestamp AT TIME ZONE 'UTC') AS hour,
+             epoch_ms(timestamp) - p_ms AS lag
+      FROM p WHERE p_ms BETWEEN -{MAX_TIMESTAMP_MS} AND {MAX_TIMESTAMP_MS})
+SELECT topic, "partition", hour, count(*) AS records, quantile_disc(lag, 0.5) AS p50_ms,
+       quantile_disc(lag, 0.95) AS p95_ms, quantile_disc(lag, 0.99) AS p99_ms, max(lag) AS max_ms
+FROM v GROUP BY ALL
+"""
+
 
-    The batch form of the relay: each source record becomes one output
-    record naming its target topic, keyed for idempotent writes by its
-    source position. The streaming relay with checkpointed restarts lives in
-    ``tidepool.streaming.relay``.
+def partition_payload_lag(spark: SparkSession, base: str) -> DataFrame:
+    """How far payload time lies behind record time, per topic partition and hour.
+
+    Sizes the watermark delay of each partition. Equal lags are counted before
+    the quantiles are taken, so a hot partition's hour is one row per distinct lag.
     """
-    from tidepool.streaming.relay import relay_records
+    lag = F.unix_millis("timestamp") - payload_time_ms("value")
+    counted = (_topic(spark, base)
+               .select("topic", "partition", F.date_trunc("hour", "timestamp").alias("hour"), lag.alias("lag"))
+               .filter("lag IS NOT NULL").groupBy("topic", "partition", "hour", "lag").agg(F.count(F.lit(1)).alias("n")))
+    group = Window.partitionBy("topic", "partition", "hour")
+    ranked = (counted.withColumn("records", F.sum("n").over(group))
+              .withColumn("reached", F.sum("n").over(group.orderBy("lag"))))
+
+    def quantile(percent: int) -> Column:
+        return F.min(F.when(100 * F.col("reached") >= percent * F.col("records"), F.col("lag"))).alias(f"p{percent}_ms")
+
+    return ranked.groupBy("topic", "partition", "hour", "records").agg(
+        quantile(50), quantile(95), quantile(99), F.max("lag").alias("max_ms"))
+
+
+TOPIC_COMPACTION_SQL = """
+SELECT topic, "partition", key, "offset", timestamp AT TIME ZONE 'UTC' AS timestamp, value, copies - 1 AS superseded
+FROM (SELECT *, count(*) OVER k AS copies, max("offset") OVER k AS newest FROM topic_log WHERE key IS NOT NULL
+      WINDOW k AS (PARTITION BY topic, "partition", key))
+WHERE "offset" = newest AND value IS NOT NULL
+"""
 
-    out = output or scratch_path(spark, "relay")
-    relay_records(_topic(spark, base), sink_topic).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+
+def topic_compaction(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Each key's newest record per topic partition, to restore state without the whole log.
+
+    A newest record without a value deletes its key. The compacted records go to
+    ``output``/records, keyless ones to ``output``/keyless.
+    """
+    out = output or scratch_path(spark, "compacted")
+    log = _topic(spark, base).select("topic", "partition", "offset", "key", "timestamp", "value")
+    log.filter("key IS NULL").write.mode("overwrite").parquet(f"{out}/keyless")
+    newest = F.max_by(F.struct("offset", "timestamp", "value"), "offset").alias("newest")
+    (log.filter("key IS NOT NULL").groupBy("topic", "partition", "key")
+     .agg(newest, (F.count(F.lit(1)) - 1).alias("superseded")).filter("newest.value IS NOT NULL")
+     .select("topic", "partition", "key", "newest.*", "superseded").write.mode("overwrite").parquet(f"{out}/records"))
+    return spark.read.parquet(f"{out}/records")

@@ -258,3 +258,18 @@ def transfer_window_audit(spark: SparkSession, base: str, output: str | None = N
     result = spark.read.parquet(f"{out}/table")
     result.orderBy("audit_no").select("line").write.mode("overwrite").text(f"{out}/log")
     return result
+
+
+TRANSFER_PAYER_DAILY_TOTALS_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY seq) AS delivery FROM ({TIMED_TRANSFERS_SQL}))
+SELECT payer, ts::DATE AS day, code, count(*) AS transfers, sum(amount)::BIGINT AS amount_sum
+FROM d WHERE delivery = 1 GROUP BY ALL
+"""
+
+
+def transfer_payer_daily_totals(spark: SparkSession, base: str) -> DataFrame:
+    """The ledger report: each payer's amounts per UTC day and code, without re-deliveries."""
+    first = (_timed(spark, base).groupBy("txn_id")
+             .agg(F.min_by(F.struct("payer", F.to_date("ts").alias("day"), "code", "amount"), "seq").alias("t")))
+    return first.groupBy("t.payer", "t.day", "t.code").agg(
+        F.count(F.lit(1)).alias("transfers"), F.sum("t.amount").alias("amount_sum"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidepool.llm.common import SPACE, read_table, stage
-from tidepool.llm.words import find_words, windows
+from tidepool.llm.words import find_words, text_blocks, windows
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -54,8 +54,9 @@ def word_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 @F.arrow_udf(T.StructType([T.StructField(c, T.LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_repeat_words")]))
 def _word_counts(texts: pa.Array) -> pa.Array:
-    counts = word_counts(texts)
-    return pa.StructArray.from_arrays([pa.array(v, pa.int64()) for v in counts.values()], list(counts))
+    counts = [word_counts(texts.slice(*run)) for run in text_blocks(texts)] or [word_counts(texts)]
+    return pa.StructArray.from_arrays(
+        [pa.array(np.concatenate([c[name] for c in counts]), pa.int64()) for name in counts[0]], list(counts[0]))
 
 
 def repeated_host_lines(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:

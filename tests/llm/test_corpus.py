@@ -191,7 +191,7 @@ def test_target_like_texts_lose_less(spark):
     docs = spark.createDataFrame([*good, *bad, (999, None)], "doc_id long, text string")
     scores = []
     for common in (0, 3, 1000):  # what tasks hold in memory does not change a score
-        models = language_model.train_matched(docs.filter("doc_id < 50"), docs, common_bigrams=common)
+        models = language_model.train_matched(docs.withColumn("is_target", F.col("doc_id") < 50), common_bigrams=common)
         scores.append({r.doc_id: r.difference for r in language_model.loss_differences(docs, *models).collect()})
     assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
     assert scores[0][0] < 0 < scores[0][100] and scores[0][999] == 0
@@ -221,5 +221,5 @@ def test_empty_tables(spark, empty):
     assert mixing.mix_sources(empty).isEmpty()
     model = toxicity.train(empty, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.toxicity_scores(empty, model).isEmpty()
-    assert language_model.loss_differences(empty, *language_model.train_matched(empty, empty)).isEmpty()
+    assert language_model.loss_differences(empty, *language_model.train_matched(empty.withColumn("is_target", F.lit(True)))).isEmpty()
     assert packing.pack_documents(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).isEmpty()

@@ -103,11 +103,11 @@ def test_doubling_values(spark):
     assert got[31] == -2147483648 and got[32:] == [0, 0, 0]
 
 
-def test_rolling_counts_small_buckets(spark):
+def test_rolling_counts_cross_ranges(spark):
     lines = [("/a", dt.datetime(2026, 3, 2, tzinfo=UTC), i + 1, "the cat the" if i % 2 else "The")
              for i in range(9)]
     df = spark.createDataFrame(lines, "path string, mtime timestamp, line_no int, value string")
-    got = WD.rolling_counts(WD.tokenize(df), lines_per_bucket=2).where("word = 'the'")
+    got = WD.rolling_counts(df).where("word = 'the'")
     ns = [r.n for r in got.orderBy("line_no", "pos").collect()]
     assert ns == list(range(1, len(ns) + 1))
 

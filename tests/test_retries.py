@@ -3,9 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool import jobs
 from tidepool.functions.payload import payload_problem, payload_time_ms
 from tidepool.session import scratch_path
+from tidepool.plans.heartbeat import monitor_silence
 from tidepool.sinks.chunks import write_chunks
+from tidepool.sinks.upsert import store_batches
+from tidepool.sources.tables import read_table
 
 
 def test_retried_chunk_replaces_only_itself(spark):
@@ -31,3 +35,36 @@ def test_payload_time_edges(spark, value, problem):
         payload_time_ms("value").alias("ms"), payload_problem("value").alias("problem")).first()
     assert row.problem == problem
     assert (row.ms is None) == (problem is not None)
+
+
+def test_stored_batch_replaces_only_itself(spark):
+    path = scratch_path(spark, "batches")
+    rows = spark.range(100).select("id", (F.col("id") % 4).alias("batch"))
+    assert store_batches(rows.filter("batch < 3"), path, "batch").count() == 75
+    assert store_batches(rows.filter("batch = 2"), path, "batch").count() == 75
+    assert store_batches(rows.filter("batch = 3"), path, "batch").count() == 100
+
+
+def test_silence_monitor_goes_on_after_a_restart(spark, sf001):
+    heartbeats = read_table(spark, sf001, "heartbeats").persist()
+    whole = monitor_silence(heartbeats, scratch_path(spark, "silence"))
+    output = scratch_path(spark, "silence")
+    for share in (0.3, 0.3, 0.7):  # the second run finds nothing new
+        until = heartbeats.select(F.percentile(F.unix_micros("arrival_ts"), share)).first()[0]
+        monitor_silence(heartbeats.filter(F.unix_micros("arrival_ts") <= until), output)
+    parts = monitor_silence(heartbeats, output)
+    assert sorted(parts.collect()) == sorted(whole.collect())
+
+
+def test_landing_scans_deliver_changes_once(spark, tmp_path):
+    landing, output = tmp_path / "in", str(tmp_path / "out")
+    landing.mkdir()
+    (landing / "a.txt").write_text("one\ntwo\n")
+
+    def scan():
+        jobs.main(["landing-lines", "--input", str(landing), "--output", output, "--scans", "1", "--interval", "0"], spark)
+        return sorted(r.value for r in spark.read.parquet(f"{output}/lines").collect())
+
+    assert scan() == scan() == ["one", "two"]
+    (landing / "b.txt").write_text("three")
+    assert scan() == ["one", "three", "two"]

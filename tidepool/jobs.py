@@ -78,20 +78,24 @@ def _load(spark, a):
 
 
 def _watch(spark, a):
-    """Scan a landing folder repeatedly; deliver lines of new and rewritten files."""
-    from tidepool.operators.ingest import read_ledger, record_versions, unseen_versions
+    """Scan a landing folder repeatedly; deliver lines of new and rewritten files.
+
+    A scan that fails before its versions are in the ledger is repeated under the
+    same number and replaces what it had written.
+    """
+    from tidepool.operators.ingest import read_ledger, unseen_versions
     from tidepool.sources.landing import read_directory
+    from tidepool.streaming.state import committed_batches, write_batch
 
-    scans = 0
+    ledger, scans = f"{a.output}/ledger", 0
     while a.scans <= 0 or scans < a.scans:
-        lines = read_directory(spark, a.input)
-        fresh = unseen_versions(lines, read_ledger(spark, f"{a.output}/ledger"))
-        target = f"{a.output}/lines/scan={int(time.time() * 1000)}"
-        fresh.drop("reingest").write.mode("overwrite").parquet(target)
-        delivered = spark.read.parquet(target)
+        scan = len(committed_batches(spark, ledger))
+        fresh = unseen_versions(read_directory(spark, a.input), read_ledger(spark, ledger))
+        write_batch(fresh.drop("reingest"), f"{a.output}/lines", scan)
+        delivered = spark.read.parquet(f"{a.output}/lines/batch={scan}")
         if a.print:
             print_column(delivered, "value")
-        record_versions(delivered, f"{a.output}/ledger")
+        write_batch(delivered.select("path", "mtime").distinct(), ledger, scan)
         scans += 1
         time.sleep(a.interval)
 

@@ -30,10 +30,9 @@ def unseen_versions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     ledger already holds an earlier version of the same path."""
     versions = lines.select("path", "mtime").distinct()
     new = versions.join(ledger, ["path", "mtime"], "left_anti")
-    earlier = (new.alias("n").join(ledger.alias("l"), "path")
-                  .where(F.col("l.mtime") < F.col("n.mtime"))
-                  .select("path", F.col("n.mtime").alias("mtime")).distinct()
-                  .withColumn("reingest", F.lit(True)))
+    first = ledger.groupBy("path").agg(F.min("mtime").alias("first_mtime"))
+    earlier = (new.join(first, "path").where("first_mtime < mtime")
+                  .select("path", "mtime", F.lit(True).alias("reingest")))
     return (lines.join(new, ["path", "mtime"], "left_semi")
                  .join(earlier, ["path", "mtime"], "left")
                  .select("path", "mtime", "line_no", "value",

@@ -122,24 +122,26 @@ def count_fired_panes(assigned: DataFrame, key: str = "payer", every: int = 2) -
     return early.unionByName(final)
 
 
-def interval_snapshots(rows: DataFrame, group_cols: list[str], end_col: str,
+def tick_sums(rows: DataFrame, group_cols: list[str], interval_s: int = 10) -> DataFrame:
+    """Rows of each group summed by the first interval tick after them."""
+    step = interval_s * 1_000_000
+    us = F.unix_micros("ts")
+    first_tick = F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(step))
+    return (rows.withColumn("tick", first_tick).groupBy(*group_cols, "tick")
+                .agg(F.sum("amount").alias("_a"), F.count(F.lit(1)).alias("_n"),
+                     F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+
+
+def interval_snapshots(slots: DataFrame, group_cols: list[str], end_col: str,
                        interval_s: int = 10) -> DataFrame:
     """Cumulative snapshots at every interval tick inside each group, plus a final.
 
-    ``rows`` carries the group columns (including ``end_col``) and each
-    row's ts and amount. Ticks are the multiples of the interval strictly
+    ``slots`` are the ``tick_sums`` of groups that include ``end_col``. Ticks are the multiples of the interval strictly
     after the group's earliest ts and strictly before its end; a snapshot at
-    tick t covers rows with ts < t, and repeats when nothing changed. Rows
-    are first summed per (group, first tick after them), so a group's window
-    holds one row per tick, not one per input row.
+    tick t covers rows with ts < t, and repeats when nothing changed. A
+    group's window holds one row per tick, not one per input row.
     """
     step = interval_s * 1_000_000
-    us = F.unix_micros("ts")
-    first_tick = F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(step))
-    slots = (rows.withColumn("tick", first_tick)
-                 .groupBy(*group_cols, "tick")
-                 .agg(F.sum("amount").alias("_a"), F.count(F.lit(1)).alias("_n"),
-                      F.min("ts").alias("_first")))
     groups = slots.groupBy(*group_cols).agg(
         F.min("_first").alias("_first"), F.sum("_a").cast("long").alias("amount_sum"),
         F.sum("_n").cast("long").alias("row_count"))
@@ -174,8 +176,8 @@ def tumbling_snapshots(df: DataFrame, key: str = "payer", size_s: int = 60,
                        interval_s: int = 10) -> DataFrame:
     """Interval snapshots inside tumbling windows per key, then a final per window."""
     assigned = assign_windows(df, "ts", f"{size_s} seconds", None)
-    out = interval_snapshots(assigned, [key, "window_start", "window_end"], "window_end",
-                             interval_s)
+    group = [key, "window_start", "window_end"]
+    out = interval_snapshots(tick_sums(assigned, group, interval_s), group, "window_end", interval_s)
     return out.select(key, "window_start", "window_end", "tick", "pane", "amount_sum", "row_count")
 
 
@@ -213,9 +215,10 @@ def session_totals(with_sessions: DataFrame, key: str = "payer", gap_s: int = 30
 def session_snapshots(with_sessions: DataFrame, key: str = "payer", gap_s: int = 30,
                       interval_s: int = 10) -> DataFrame:
     """Interval snapshots inside sessions (by their final bounds), plus finals."""
-    bounds = session_totals(with_sessions, key, gap_s).select(key, "session_start", "session_end")
-    rows = with_sessions.join(bounds, [key, "session_start"])
-    out = interval_snapshots(rows, [key, "session_start", "session_end"], "session_end",
+    slots = tick_sums(with_sessions, [key, "session_start"], interval_s)
+    gap = F.expr(f"INTERVAL {int(gap_s)} SECONDS")
+    bounds = slots.groupBy(key, "session_start").agg((F.max("_last") + gap).alias("session_end"))
+    out = interval_snapshots(slots.join(bounds, [key, "session_start"]), [key, "session_start", "session_end"], "session_end",
                              interval_s)
     return out.select(key, "session_start", "session_end", "tick", "pane", "amount_sum",
                       "row_count")

@@ -2,8 +2,8 @@
 
 A line's tokens are its lower-cased runs of ASCII letters, digits and
 underscore (see ``tidepool.functions.text``). Rolling counts need every
-word's occurrences in line order; a frequent word is spread over buckets of
-(file version, line block) so no task receives all of its tokens.
+word's occurrences in line order; a frequent word is spread over ranges of
+lines so no task receives all of its tokens.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from tidepool.functions.text import WORD_SEPARATOR, word_tokens
 from tidepool.operators.ordering import BUCKET, running_count
 
 LINE_ORDER = ["path", "mtime", "line_no", "pos"]
-# Lines per bucket when a word's occurrences are numbered in line order.
-LINES_PER_BUCKET = 4096
 
 
 def tokenize(lines: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:
@@ -36,11 +34,16 @@ def line_word_counts(lines: DataFrame, separator: str = WORD_SEPARATOR) -> DataF
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def rolling_counts(tokens: DataFrame, lines_per_bucket: int = LINES_PER_BUCKET) -> DataFrame:
-    """Add n: the word's occurrence number in (path, mtime, line_no, pos) order."""
-    block = F.floor((F.col("line_no") - 1) / F.lit(lines_per_bucket))
-    b = tokens.withColumn(BUCKET, F.struct(F.col("path"), F.col("mtime"), block.alias("b")))
-    return running_count(b, LINE_ORDER, "n", keys=["word"]).drop(BUCKET)
+def rolling_counts(lines: DataFrame) -> DataFrame:
+    """Tokens with n: the word's occurrence number in (path, mtime, line_no, pos) order.
+
+    Lines are dealt into ranges of that order, and each range is a bucket, so a
+    word has one carried count per range however many files hold it.
+    """
+    placed = (lines.select("path", "mtime", "line_no", "value").repartitionByRange("path", "mtime", "line_no")
+              .withColumn(BUCKET, F.spark_partition_id()).checkpoint())
+    tokens = placed.select("path", "mtime", "line_no", BUCKET, F.posexplode(word_tokens("value")).alias("pos", "word"))
+    return running_count(tokens, LINE_ORDER, "n", keys=["word"]).drop(BUCKET)
 
 
 def doubling_value(n: str) -> F.Column:

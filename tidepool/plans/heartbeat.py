@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidepool.operators import heartbeats as H
 from tidepool.session import scratch_path, use_utc
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import HEARTBEATS, read_table
+from tidepool.streaming.state import committed_batches, read_batches, read_state, write_batch
 
 
 def _heartbeats(spark: SparkSession, base: str) -> DataFrame:
@@ -92,17 +94,43 @@ FROM ({_SILENCE_SQL}) s, LATERAL range(1, s.alerts + 1) r(k)
 """
 
 
+_LAST_HEARTBEATS = StructType([*HEARTBEATS.fields, StructField("horizon", TimestampType())])
+
+
+def monitor_silence(heartbeats: DataFrame, output: str) -> DataFrame:
+    """Alert on silent servers, going on from where the last run with ``output`` stopped.
+
+    Reads the heartbeats that arrived after that run's horizon. Each server's last
+    accepted heartbeat is kept below ``output``/state, so its alerts go on counting.
+    A run that fails is repeated under its own number. Returns the alerts of all runs.
+    """
+    spark = heartbeats.sparkSession
+    run = max(committed_batches(spark, f"{output}/state"), default=-1) + 1
+    state = read_state(spark, f"{output}/state", run, _LAST_HEARTBEATS)
+    before = H.horizon(state.withColumn("arrival_ts", F.col("horizon")))
+    fresh = heartbeats.select(*HEARTBEATS.names)
+    if before is not None:
+        fresh = fresh.filter(F.col("arrival_ts") > F.lit(before))
+    until = H.horizon(fresh) or before
+    accepted = H.accept(state.drop("horizon").unionByName(fresh))
+    alerts = H.alert_rows(H.silences(accepted, until))
+    if before is not None:
+        alerts = alerts.filter(F.col("alert_ts") >= F.lit(before))
+    write_batch(alerts, f"{output}/alerts", run)
+    last = accepted.groupBy("server_id").agg(
+        F.max_by(F.struct("seq", "is_online", "ts_ms", "arrival_ts"), "ts_ms").alias("last"))
+    write_batch(last.select("server_id", "last.*", F.lit(until).cast("timestamp").alias("horizon")), f"{output}/state", run)
+    return read_batches(spark, f"{output}/alerts", alerts.schema)
+
+
 def server_silence_monitor(spark: SparkSession, base: str, output: str | None = None,
                            show: bool = False) -> DataFrame:
     """Repeating alerts every 5 seconds while a server stays silent.
 
-    Alerts are rows written to ``output``; with ``show`` their messages are
-    printed by the tasks that produce them, as a print sink does.
+    Running again with the same ``output`` takes the heartbeats that have arrived
+    since. With ``show`` the messages are printed by the tasks that produce them.
     """
-    alerts = H.alert_rows(_silence(spark, base))
-    if output:
-        alerts.write.mode("overwrite").parquet(output)
-        alerts = spark.read.parquet(output)
+    alerts = monitor_silence(_heartbeats(spark, base), output or scratch_path(spark, "silence"))
     if show:
         from tidepool.sinks.console import print_column
 
@@ -170,13 +198,22 @@ def approx_heartbeat_delay_quantiles(spark: SparkSession, base: str) -> DataFram
 def server_status_upsert(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """A status table keyed by server_id, merged hour batch by hour batch.
 
-    Each hour of arrivals is merged into the table: new servers are
-    inserted, known servers updated only by newer accepted heartbeats.
+    An hour changes a server's row when its newest heartbeat beats those of all
+    earlier hours. An hour that runs again replaces its own rows.
     """
-    from tidepool.sinks.upsert import merge_status_batches
-
-    hb = _heartbeats(spark, base)
-    return merge_status_batches(spark, hb, table or scratch_path(spark, "server-status"))
+    from tidepool.sinks.upsert import store_batches
+
+    newest = F.max_by("arrival_ts", F.struct("ts_ms", -F.unix_micros("arrival_ts"))).alias("last_arrival_ts")
+    hours = (_heartbeats(spark, base).filter("ts_ms IS NOT NULL")
+             .groupBy("server_id", F.date_format("arrival_ts", "yyyyMMddHH").alias("hour"))
+             .agg(F.max("ts_ms").alias("ts_ms"), newest))
+    stored = store_batches(hours, table or scratch_path(spark, "server-status"), "hour")
+    earlier = Window.partitionBy("server_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.max("ts_ms").over(earlier)
+    return (stored.withColumn("changed", before.isNull() | (F.col("ts_ms") > before)).filter("changed")
+            .groupBy("server_id").agg(F.timestamp_millis(F.max("ts_ms")).alias("last_ts"),
+                                      F.max_by("last_arrival_ts", "ts_ms").alias("last_arrival_ts"),
+                                      F.count(F.lit(1)).alias("updates")))
 
 
 SERVER_FLAPPING_SQL = f"""

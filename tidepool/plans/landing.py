@@ -51,7 +51,7 @@ FROM ({_TOKENS_SQL})
 
 def rolling_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """A word's updated count at every occurrence, in line order."""
-    return WD.rolling_counts(WD.tokenize(_lines(spark, base))).select(
+    return WD.rolling_counts(_lines(spark, base)).select(
         "path", "mtime", "line_no", "pos", "word", "n")
 
 
@@ -66,7 +66,7 @@ FROM ({ROLLING_WORD_COUNTS_SQL})
 def doubling_word_count(spark: SparkSession, base: str, output: str | None = None,
                         show: bool = False) -> DataFrame:
     """Each token's value under a self-adding reducer: 2^(n-1), wrapping at 32 bits."""
-    counted = WD.rolling_counts(WD.tokenize(_lines(spark, base)))
+    counted = WD.rolling_counts(_lines(spark, base))
     result = counted.select("path", "mtime", "line_no", "pos", "word", "n",
                             WD.doubling_value("n").alias("value"))
     if output:
@@ -158,13 +158,13 @@ FROM file_lines
 
 
 def side_file_enrich(spark: SparkSession, base: str, output: str | None = None,
-                     show: bool = False) -> DataFrame:
+                     show: bool = False, max_side_bytes: int = 1 << 20) -> DataFrame:
     """Every landing line prefixed with the whole side file: '[l1, l2, ...]：line'.
 
-    The side file is read once, checked to be small, and shipped to every
-    task inside the plan.
+    The side file is read once, checked to hold at most ``max_side_bytes``, and
+    shipped to every task inside the plan.
     """
-    prefix = FL.side_list(read_table(spark, base, "side_lines"))
+    prefix = FL.side_list(read_table(spark, base, "side_lines"), max_side_bytes)
     result = FL.enrich(_lines(spark, base), prefix)
     if output:
         result.write.mode("overwrite").parquet(output)
@@ -190,33 +190,14 @@ def new_file_lines(spark: SparkSession, base: str) -> DataFrame:
 def word_total_merge(spark: SparkSession, base: str, table: str | None = None) -> DataFrame:
     """Word totals merged day by day (UTC day of mtime) into a totals table.
 
-    Each day's counts are added to the table by word; re-running a day
-    rewrites that day's version instead of adding it twice.
+    A day that runs again replaces its own counts.
     """
-    from tidepool.sinks.upsert import VersionedTable
-    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
-
-    schema = StructType([StructField("word", StringType()), StructField("n", LongType()),
-                         StructField("first_day", DateType()), StructField("last_day", DateType())])
-    vt = VersionedTable(spark, table or scratch_path(spark, "word-totals"), schema)
-    lines = _lines(spark, base).withColumn("_day", F.to_date("mtime"))
-    days = [r[0] for r in lines.select("_day").distinct().orderBy("_day").collect()]
-    result = vt.read(-1)
-    for version, day in enumerate(days):
-        counts = (WD.line_word_counts(lines.where(F.col("_day") == F.lit(day)))
-                  .withColumn("_d", F.lit(day)))
-
-        def merge(totals: DataFrame, counts: DataFrame = counts) -> DataFrame:
-            t, b = totals.alias("t"), counts.alias("b")
-            return t.join(b, "word", "full").select(
-                "word",
-                (F.coalesce(F.col("t.n"), F.lit(0)) + F.coalesce(F.col("b.n"), F.lit(0)))
-                .cast("long").alias("n"),
-                F.coalesce(F.col("t.first_day"), F.col("b._d")).alias("first_day"),
-                F.coalesce(F.col("b._d"), F.col("t.last_day")).alias("last_day"))
-
-        result = vt.apply(version, merge)
-    return result
+    from tidepool.sinks.upsert import store_batches
+
+    words = _lines(spark, base).select(F.to_date("mtime").alias("day"), F.explode(WD.word_tokens("value")).alias("word"))
+    counts = words.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    stored = store_batches(counts, table or scratch_path(spark, "word-totals"), "day")
+    return stored.groupBy("word").agg(F.sum("n").alias("n"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))
 
 
 CHANGED_FILE_REINGEST_SQL = """

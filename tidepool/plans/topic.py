@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.payload import MAX_TIMESTAMP_MS, payload_time_ms
 from tidepool.functions.times import window_start_of
 from tidepool.operators import topics as T
-from tidepool.operators.ordering import bucket_width
+from tidepool.operators.ordering import bucket_width, running_count, with_seq_bucket
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
@@ -202,18 +202,16 @@ def window_shift_report(spark: SparkSession, base: str) -> DataFrame:
     moved = T.monotonic_time(valid)
     b = moved.select(window_start_of("event_ts", 600).alias("own_w"),
                      window_start_of("assigned_ts", 600).alias("asg_w"))
-    own = b.groupBy(F.col("own_w").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("own_count"),
-        F.count(F.when(F.col("asg_w") > F.col("own_w"), 1)).alias("moved_out"))
-    asg = b.groupBy(F.col("asg_w").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("assigned_count"),
-        F.count(F.when(F.col("own_w") < F.col("asg_w"), 1)).alias("moved_in"))
-    zero = F.lit(0).cast("long")
-    return (own.join(asg, "window_start", "full")
-               .select("window_start", F.coalesce("own_count", zero).alias("own_count"),
-                       F.coalesce("assigned_count", zero).alias("assigned_count"),
-                       F.coalesce("moved_in", zero).alias("moved_in"),
-                       F.coalesce("moved_out", zero).alias("moved_out")))
+    pairs = b.groupBy("own_w", "asg_w").agg(F.count(F.lit(1)).alias("n"))
+    zero, n = F.lit(0).cast("long"), F.col("n")
+    moved = F.when(F.col("own_w") < F.col("asg_w"), n).otherwise(zero)
+    names = ["own_count", "assigned_count", "moved_in", "moved_out"]
+
+    def side(window: str, *counts: Column) -> Column:
+        return F.struct(F.col(window).alias("window_start"), *[c.alias(x) for c, x in zip(counts, names, strict=True)])
+
+    return (pairs.select(F.inline(F.array(side("own_w", n, zero, zero, moved), side("asg_w", zero, n, moved, zero))))
+            .groupBy("window_start").agg(*[F.sum(x).alias(x) for x in names]))
 
 
 PARTITION_RUN_LENGTHS_SQL = """
@@ -260,20 +258,19 @@ def topic_window_report(spark: SparkSession, base: str, output: str | None = Non
                         show: bool = False) -> DataFrame:
     """Topic to 10-minute window counts with late records moved forward.
 
-    Decodes payload times once into ``valid`` (invalid records go to
-    ``quarantine``), replaces each time by the greatest seen so far, counts
+    Decodes payload times once into ``decoded``, whose invalid part is the
+    quarantine, replaces each time by the greatest seen so far, counts
     per window and renders report lines (``report``). A side output holds
     runs of consecutive valid records per topic partition (``runs``). All
     go under ``output``.
     """
     out = output or scratch_path(spark, "topic-window-report")
+    invalid = F.col("reason").isNotNull()
     decoded = T.with_payload_time(_topic(spark, base)).select(
-        "seq", "topic", "partition", "offset", "value", "event_ts", "reason")
-    decoded.where(F.col("reason").isNotNull()).drop("event_ts").write.mode("overwrite").parquet(
-        f"{out}/quarantine")
-    decoded.where(F.col("reason").isNull()).select("seq", "topic", "partition", "event_ts") \
-        .write.mode("overwrite").parquet(f"{out}/valid")
-    valid = spark.read.parquet(f"{out}/valid")
+        "seq", "topic", "partition", "offset", F.when(invalid, F.col("value")).alias("value"), "event_ts", "reason",
+        (~invalid).alias("valid"))
+    decoded.write.mode("overwrite").partitionBy("valid").parquet(f"{out}/decoded")
+    valid = spark.read.schema(decoded.schema).parquet(f"{out}/decoded").filter("valid").select("seq", "topic", "partition", "event_ts")
     width = bucket_width(valid, "seq")
     moved = T.monotonic_time(valid, width=width)
     report = T.window_report(T.tumbling_counts(moved, "assigned_ts"))
@@ -345,35 +342,20 @@ def window_count_upsert(spark: SparkSession, base: str, batch_rows: int = 100_00
     """10-minute window counts kept in a table, merged batch by batch.
 
     The log is cut into batches of ``batch_rows`` consecutive records (by
-    seq); each batch's counts by own payload time are added to the table by
+    seq); each batch's counts by own payload time are merged into the table by
     window_start, so late records land in their own window instead of being
-    moved forward. Re-running a batch rewrites its version of the table
-    rather than adding its counts twice.
+    moved forward. A batch that runs again replaces its own counts.
     """
-    from pyspark.sql.types import LongType, StructField, StructType, TimestampType
-
-    from tidepool.sinks.upsert import VersionedTable, merge_add
-
-    log = _topic(spark, base)
-    numbered = T.running_record_count(log).withColumn(
-        "_batch", ((F.col("running_count") - 1) / F.lit(batch_rows)).cast("long"))
-    valid = (T.valid_times(log.select("seq", "value"))
-             .join(numbered.select("seq", "_batch"), "seq")
-             .withColumn("window_start", window_start_of("event_ts", 600)))
-    valid = valid.select("_batch", "window_start").checkpoint(eager=True)
-    schema = StructType([StructField("window_start", TimestampType()),
-                         StructField("count", LongType()), StructField("revisions", LongType())])
-    vt = VersionedTable(spark, table or scratch_path(spark, "window-counts"), schema)
-    batches = [r[0] for r in numbered.select("_batch").distinct().orderBy("_batch").collect()]
-    result = vt.read(-1)
-    for version, b in enumerate(batches):
-        counts = (valid.where(F.col("_batch") == b).groupBy("window_start")
-                       .agg(F.count(F.lit(1)).alias("count")))
-        result = vt.apply(version, lambda t, c=counts: merge_add(t, c, ["window_start"], "count",
-                                                                   "revisions"))
-    return result.select("window_start",
-                         (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
-                         "count", "revisions")
+    from tidepool.sinks.upsert import store_batches
+
+    decoded = T.with_payload_time(_topic(spark, base)).select("seq", "event_ts", "reason")
+    numbered = running_count(with_seq_bucket(decoded, "seq"), ["seq"], "n").filter("reason IS NULL")
+    counts = (numbered.groupBy(F.floor((F.col("n") - 1) / batch_rows).alias("batch"),
+                               window_start_of("event_ts", 600).alias("window_start"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    stored = store_batches(counts, table or scratch_path(spark, "window-counts"), "batch")
+    return stored.groupBy("window_start").agg(F.sum("n").alias("count"), F.count(F.lit(1)).alias("revisions")).select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"), "count", "revisions")
 
 
 PARTITION_PAYLOAD_LAG_SQL = f"""

@@ -1,134 +1,17 @@
-"""Tables merged batch by batch (upserts) without a transactional table format.
+"""Tables merged batch by batch, without a transactional table format.
 
-A ``VersionedTable`` keeps one folder per applied batch, ``v=<batch>``,
-each the full table after that batch. Applying batch ``i`` reads version
-``i - 1`` and overwrites version ``i``, so re-running a batch (a retry)
-rewrites the same version instead of counting the batch twice. Readers
-take the highest complete version (a ``_SUCCESS`` marker).
+Each batch is reduced to one small row per key, stored under the batch's id. The
+table is one aggregate over these rows. Storing a batch again replaces its own
+rows, so a retry never counts twice, and the work grows with the data alone.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-
-class VersionedTable:
-    """A table with one complete copy per applied batch."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-
-    def _version_path(self, version: int) -> str:
-        return f"{self.path}/v={version:09d}"
-
-    def _hadoop_fs(self):
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), p, jvm
-
-    def versions(self) -> list[int]:
-        """Versions whose write completed."""
-        fs, root, jvm = self._hadoop_fs()
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of ``version`` (latest when None); empty before any batch."""
-        vs = self.versions()
-        if version is None:
-            version = vs[-1] if vs else None
-        if version is None or version < 0 or version not in vs:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._version_path(version))
-
-    def apply(self, version: int, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Write version ``version`` = merge(version - 1) and return it."""
-        previous = self.read(version - 1) if version > 0 else self.read(-1)
-        merged = merge(previous).select(*[f.name for f in self.schema.fields])
-        merged.write.mode("overwrite").parquet(self._version_path(version))
-        return self.read(version)
-
-
-def merge_add(table: DataFrame, batch: DataFrame, key: list[str], count_col: str,
-              revision_col: str, extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
-    """Add a batch's counts into a table keyed by ``key``.
-
-    Rows in the batch add ``count_col`` and one revision; absent rows are
-    inserted. ``extra`` maps a column to (min|max, batch column) to merge.
-    """
-    extra = extra or {}
-    t = table.alias("t")
-    b = batch.alias("b")
-    joined = t.join(b, key, "full")
-    cols = [F.col(k) for k in key]
-    cols.append((F.coalesce(F.col(f"t.{count_col}"), F.lit(0))
-                 + F.coalesce(F.col(f"b.{count_col}"), F.lit(0))).cast("long").alias(count_col))
-    cols.append((F.coalesce(F.col(f"t.{revision_col}"), F.lit(0))
-                 + F.when(F.col(f"b.{count_col}").isNotNull(), 1).otherwise(0))
-                .cast("long").alias(revision_col))
-    for name, (how, src) in extra.items():
-        fn = F.least if how == "min" else F.greatest
-        cols.append(fn(F.col(f"t.{name}"), F.col(f"b.{src}")).alias(name))
-    return joined.select(*cols)
-
-
-def merge_status_batches(spark: SparkSession, heartbeats: DataFrame, path: str) -> DataFrame:
-    """Merge heartbeats hour by hour into a status table keyed by server_id.
-
-    Acceptance spans batches: a heartbeat must beat the table's last_ts (the
-    greatest time seen in earlier batches) and every earlier heartbeat of
-    its batch.
-    """
-    from pyspark.sql.types import LongType, StringType, StructField, TimestampType
-
-    from tidepool.operators.heartbeats import ARRIVAL_ORDER, DEFAULT_SLOT_SECONDS
-    from tidepool.operators.ordering import BUCKET, scan, with_time_bucket
-
-    schema = StructType([
-        StructField("server_id", StringType()), StructField("last_ts", TimestampType()),
-        StructField("last_arrival_ts", TimestampType()), StructField("updates", LongType())])
-    table = VersionedTable(spark, path, schema)
-    timed = (heartbeats.where(F.col("ts_ms").isNotNull())
-                       .withColumn("_batch", F.date_trunc("hour", "arrival_ts")))
-    batches = [r[0] for r in timed.select("_batch").distinct().orderBy("_batch").collect()]
-    result = table.read(-1)
-    for version, start in enumerate(batches):
-        batch = timed.where(F.col("_batch") == F.lit(start))
-
-        def merge(status: DataFrame, batch: DataFrame = batch) -> DataFrame:
-            known = status.select("server_id", F.unix_millis("last_ts").alias("_known"))
-            b = with_time_bucket(batch.join(known, "server_id", "left"), "arrival_ts",
-                                 DEFAULT_SLOT_SECONDS)
-            prev = scan(b, "ts_ms", "max", ARRIVAL_ORDER, "_prev", keys=["server_id"],
-                        inclusive=False).drop(BUCKET)
-            floor_ = F.greatest(F.col("_prev"), F.col("_known"))
-            acc = (prev.where(floor_.isNull() | (F.col("ts_ms") > floor_))
-                       .groupBy("server_id")
-                       .agg(F.max("ts_ms").alias("_ms"), F.max_by("arrival_ts", "ts_ms").alias("_arr")))
-            j = status.alias("t").join(acc.alias("b"), "server_id", "full")
-            changed = F.col("b._ms").isNotNull()
-            return j.select(
-                "server_id",
-                F.when(changed, F.timestamp_millis("b._ms")).otherwise(F.col("t.last_ts")).alias("last_ts"),
-                F.when(changed, F.col("b._arr")).otherwise(F.col("t.last_arrival_ts"))
-                .alias("last_arrival_ts"),
-                (F.coalesce(F.col("t.updates"), F.lit(0)) + F.when(changed, 1).otherwise(0))
-                .cast("long").alias("updates"))
-
-        result = table.apply(version, merge)
-    return result
 
+def store_batches(rows: DataFrame, path: str, batch_col: str) -> DataFrame:
+    """Store ``rows`` by their batch and return those of all batches stored so far."""
+    (rows.hint("rebalance", batch_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(batch_col).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

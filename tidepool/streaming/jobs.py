@@ -39,9 +39,10 @@ def _run(writer, trigger: dict | None):
     return query
 
 
-def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, mode="append"):
-    return _run(df.writeStream.format("parquet").option("path", output)
-                .option("checkpointLocation", checkpoint).outputMode(mode), trigger)
+def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None, format: str = "parquet"):
+    return _run(df.writeStream.format(format).option("path", output)
+                .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+                .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
 # --- heartbeats -------------------------------------------------------------
@@ -352,5 +353,9 @@ def side_file_enrich_job(lines: DataFrame, prefix: str, output: str, checkpoint:
 
 def copy_lines_job(lines: DataFrame, output: str, checkpoint: str,
                    trigger: dict | None = None) -> None:
-    """Copy landing lines to an output folder exactly once (file sink + checkpoint)."""
-    _file_sink(lines, output, checkpoint, trigger)
+    """Copy landing lines to text files exactly once (file sink + checkpoint).
+
+    Each output line is a JSON object with the copied line and its place, so the
+    files can be put together again in any order.
+    """
+    _file_sink(lines, output, checkpoint, trigger, "json")

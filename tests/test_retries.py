@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tidepool import jobs
 from tidepool.functions.payload import payload_problem, payload_time_ms
 from tidepool.session import scratch_path
+from tidepool.plans import landing
 from tidepool.plans.heartbeat import monitor_silence
 from tidepool.sinks.chunks import write_chunks
 from tidepool.sinks.upsert import store_batches
@@ -68,3 +69,12 @@ def test_landing_scans_deliver_changes_once(spark, tmp_path):
     assert scan() == scan() == ["one", "two"]
     (landing / "b.txt").write_text("three")
     assert scan() == ["one", "three", "two"]
+
+
+def test_word_totals_do_not_change_when_days_run_again(spark, sf001):
+    table = scratch_path(spark, "word-totals")
+    expected = sorted(landing.word_totals(spark, sf001).collect())
+    for _ in range(2):
+        merged = landing.word_total_merge(spark, sf001, table)
+        assert sorted(merged.select("word", "n").collect()) == expected
+        assert merged.filter("first_day > last_day OR first_day IS NULL").isEmpty()

@@ -24,6 +24,9 @@ CASES = [
     (topic.timed_batch_sink, topic.TIMED_BATCH_SINK_SQL),
     (topic.partition_payload_lag, topic.PARTITION_PAYLOAD_LAG_SQL),
     (topic.topic_compaction, topic.TOPIC_COMPACTION_SQL),
+    (topic.topic_transfer_table, topic.TOPIC_TRANSFER_TABLE_SQL),
+    (transfer.account_balance_history, transfer.ACCOUNT_BALANCE_HISTORY_SQL),
+    (heartbeat.zone_outage_timeline, heartbeat.ZONE_OUTAGE_TIMELINE_SQL),
     (transfer.transfer_payer_daily_totals, transfer.TRANSFER_PAYER_DAILY_TOTALS_SQL),
     (heartbeat.server_flapping_report, heartbeat.SERVER_FLAPPING_SQL),
     (transfer.normalize_transfer_times, transfer.NORMALIZE_TRANSFER_TIMES_SQL),
@@ -74,6 +77,9 @@ def test_matches_reference_sql(spark, sf001, con, fn, sql):
     (topic.partition_run_lengths, topic.PARTITION_RUN_LENGTHS_SQL),
     (heartbeat.accepted_heartbeats, heartbeat.ACCEPTED_HEARTBEATS_SQL),
     (transfer.payer_sessions, transfer.PAYER_SESSIONS_SQL),
+    (topic.topic_transfer_table, topic.TOPIC_TRANSFER_TABLE_SQL),
+    (transfer.account_balance_history, transfer.ACCOUNT_BALANCE_HISTORY_SQL),
+    (heartbeat.zone_outage_timeline, heartbeat.ZONE_OUTAGE_TIMELINE_SQL),
     (landing.word_totals, landing.WORD_TOTALS_SQL),
     (landing.duplicate_file_contents, landing.DUPLICATE_FILE_CONTENTS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))

@@ -77,20 +77,50 @@ def _load(spark, a):
     transfer_records_load(spark, a.input, output=a.output)
 
 
+def _compaction(spark, a):
+    from tidepool.plans.topic import topic_compaction
+
+    topic_compaction(spark, a.input, output=a.output)
+
+
+def _transfer_table(spark, a):
+    from tidepool.plans.topic import topic_transfer_table
+
+    topic_transfer_table(spark, a.input, output=a.output)
+
+
+def _balances(spark, a):
+    from tidepool.plans.transfer import account_balance_history
+
+    account_balance_history(spark, a.input, output=a.output)
+
+
+def _zone_outages(spark, a):
+    from tidepool.plans.heartbeat import zone_outage_timeline
+
+    zone_outage_timeline(spark, a.input, output=a.output)
+
+
 def _watch(spark, a):
     """Scan a landing folder repeatedly; deliver lines of new and rewritten files.
 
-    A scan that fails before its versions are in the ledger is repeated under the
+    Only files at least as new as the oldest unseen one are opened. A scan that fails before its versions are in the ledger is repeated under the
     same number and replaces what it had written.
     """
     from tidepool.operators.ingest import read_ledger, unseen_versions
-    from tidepool.sources.landing import read_directory
+    from tidepool.sources.landing import list_directory, read_directory
     from tidepool.streaming.state import committed_batches, write_batch
 
     ledger, scans = f"{a.output}/ledger", 0
     while a.scans <= 0 or scans < a.scans:
         scan = len(committed_batches(spark, ledger))
-        fresh = unseen_versions(read_directory(spark, a.input), read_ledger(spark, ledger))
+        known = read_ledger(spark, ledger)
+        oldest = list_directory(spark, a.input).join(known, ["path", "mtime"], "left_anti").agg(F.min("mtime")).first()[0]
+        if oldest is None:
+            scans += 1
+            time.sleep(a.interval)
+            continue
+        fresh = unseen_versions(read_directory(spark, a.input, since=oldest), known)
         write_batch(fresh.drop("reingest"), f"{a.output}/lines", scan)
         delivered = spark.read.parquet(f"{a.output}/lines/batch={scan}")
         if a.print:
@@ -141,6 +171,10 @@ JOBS = {
     "silence-monitor": _silence,
     "transfer-audit": _audit,
     "transfer-load": _load,
+    "topic-compaction": _compaction,
+    "transfer-table": _transfer_table,
+    "account-balances": _balances,
+    "zone-outages": _zone_outages,
     "landing-lines": _watch,
     "durable-word-count": _durable_words,
     "file-copy": _copy,

@@ -12,7 +12,7 @@ server that beats many times a second is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators.ordering import BUCKET, scan, with_time_bucket
@@ -166,3 +166,30 @@ def delay_quantiles(heartbeats: DataFrame, accuracy: int = 10000) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("samples"), q.alias("_q"))
             .select("server_id", "samples", F.col("_q")[0].cast("long").alias("p50_ms"),
                     F.col("_q")[1].cast("long").alias("p99_ms")))
+
+
+def outage_timeline(silence: DataFrame, servers: DataFrame, timeout_ms: int = DEFAULT_TIMEOUT_MS) -> DataFrame:
+    """Servers down per zone and minute: how many in all, and most at one moment.
+
+    A server is down from ``timeout_ms`` after its last heartbeat to the next one.
+    Changes are summed by instant before they are added up along a minute, so the
+    rows of a zone's minute do not grow with its servers.
+    """
+    minute_us = 60_000_000
+    start, end = F.unix_micros("silent_from") + int(timeout_ms) * 1000, F.unix_micros("silent_to")
+    down = (outages(silence, timeout_ms).select("server_id", start.alias("start"), end.alias("end"))
+            .join(registry(servers).select("server_id", "zone"), "server_id", "left"))
+    first = F.col("start") - F.pmod("start", F.lit(minute_us))
+    in_minute = down.withColumn("minute", F.explode(F.sequence(first, F.col("end") - 1, F.lit(minute_us))))
+
+    def change(at: Column, by: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(by).alias("by"))
+
+    changes = F.array(change(F.greatest("start", "minute"), 1), change(F.col("end"), -1))
+    per_server = in_minute.groupBy("zone", "minute", "server_id").agg(F.flatten(F.collect_list(changes)).alias("changes"))
+    instants = (per_server.select("zone", "minute", F.posexplode("changes").alias("pos", "c"))
+                .groupBy("zone", "minute", "c.at").agg(F.sum("c.by").alias("by"), F.count_if(F.col("pos") == 0).alias("servers")))
+    so_far = Window.partitionBy("zone", "minute").orderBy("at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (instants.withColumn("down", F.sum("by").over(so_far)).groupBy("zone", "minute")
+            .agg(F.sum("servers").alias("servers_down"), F.max("down").alias("peak_down"))
+            .withColumn("minute", F.timestamp_micros("minute")))

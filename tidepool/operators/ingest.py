@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, StringType, TimestampType
 
+from tidepool.operators.files import first_versions
+from tidepool.streaming.state import committed_batches, read_batches, write_batch
+
 LEDGER_SCHEMA = StructType([StructField("path", StringType()), StructField("mtime", TimestampType())])
 
 
@@ -42,3 +45,19 @@ def unseen_versions(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 def record_versions(lines: DataFrame, ledger_path: str) -> None:
     """Append the versions present in ``lines`` to the ledger."""
     lines.select("path", "mtime").distinct().write.mode("append").parquet(ledger_path)
+
+
+def deliver_new_paths(lines: DataFrame, output: str) -> DataFrame:
+    """One scan that delivers the lines of paths no earlier scan has seen.
+
+    Later versions of a path are ignored. The lines go to ``output``/lines and the
+    paths to ``output``/ledger, both under the scan's number; a scan that fails is
+    repeated under the same number. Returns the lines of all scans.
+    """
+    spark = lines.sparkSession
+    done = committed_batches(spark, f"{output}/ledger")
+    known = read_batches(spark, f"{output}/ledger", LEDGER_SCHEMA)
+    write_batch(first_versions(lines.join(known, "path", "left_anti")), f"{output}/lines", len(done))
+    delivered = spark.read.schema(lines.schema).parquet(f"{output}/lines/batch={len(done)}")
+    write_batch(delivered.select("path", "mtime").distinct(), f"{output}/ledger", len(done))
+    return read_batches(spark, f"{output}/lines", lines.schema)

@@ -234,3 +234,25 @@ def server_flapping_report(spark: SparkSession, base: str, more_than: int = 10)
     return (changes.groupBy("server_id", F.date_trunc("hour", "arrival_ts").alias("hour"))
             .agg(F.count(F.lit(1)).alias("changes"), F.count_if("before").alias("went_offline"))
             .filter(F.col("changes") > more_than))
+
+
+ZONE_OUTAGE_TIMELINE_SQL = f"""
+WITH o AS (SELECT server_id, silent_from + INTERVAL 5 SECOND AS down_from, silent_to FROM ({SERVER_OUTAGE_EPISODES_SQL})),
+m AS (SELECT o.*, r.zone, unnest(range(date_trunc('minute', down_from), silent_to, INTERVAL 1 MINUTE)) AS minute
+      FROM o LEFT JOIN (SELECT DISTINCT server_id, zone FROM servers) r USING (server_id)),
+s AS (SELECT *, greatest(down_from, minute) AS start FROM m),
+n AS (SELECT a.zone, a.minute, a.server_id, a.start, count(*) AS down
+      FROM s a JOIN s b ON a.minute = b.minute AND a.zone IS NOT DISTINCT FROM b.zone
+                       AND b.start <= a.start AND b.silent_to > a.start
+      GROUP BY ALL)
+SELECT zone, minute, count(DISTINCT server_id) AS servers_down, max(down) AS peak_down FROM n GROUP BY ALL
+"""
+
+
+def zone_outage_timeline(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """How many servers of each zone were silent at once, minute by minute."""
+    result = H.outage_timeline(_silence(spark, base), _servers(spark, base))
+    if output:
+        result.write.mode("overwrite").parquet(output)
+        return spark.read.parquet(output)
+    return result

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidepool.functions.payload import MAX_TIMESTAMP_MS, payload_time_ms
+from tidepool.functions.payload import MAX_TIMESTAMP_MS, payload_fields, payload_problem, payload_time_ms, signed_digits
 from tidepool.functions.times import window_start_of
 from tidepool.operators import topics as T
 from tidepool.operators.ordering import bucket_width, running_count, with_seq_bucket
@@ -412,3 +412,40 @@ def topic_compaction(spark: SparkSession, base: str, output: str | None = None)
      .agg(newest, (F.count(F.lit(1)) - 1).alias("superseded")).filter("newest.value IS NOT NULL")
      .select("topic", "partition", "key", "newest.*", "superseded").write.mode("overwrite").parquet(f"{out}/records"))
     return spark.read.parquet(f"{out}/records")
+
+
+TOPIC_TRANSFER_TABLE_SQL = f"""
+WITH p AS (SELECT *, {_PAYLOAD_MS_SQL} AS p_ms, string_split(try(decode(value)), ',') AS f FROM topic_log),
+d AS (SELECT topic, "partition", key, value, min("offset") AS "offset", any_value(p_ms) AS p_ms, any_value(f) AS f
+      FROM p WHERE p_ms BETWEEN -{MAX_TIMESTAMP_MS} AND {MAX_TIMESTAMP_MS} AND len(f) >= 5
+               AND regexp_full_match(f[4], '[+-]?[0-9]+') AND try_cast(f[4] AS BIGINT) IS NOT NULL
+      GROUP BY topic, "partition", key, value)
+SELECT topic, "partition", "offset", f[2] AS payer, f[3] AS payee, make_timestamp(p_ms * 1000) AS ts,
+       CAST(f[4] AS BIGINT) AS amount, f[5] AS code
+FROM d
+"""
+
+
+def topic_transfer_table(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """The topic as a typed transfer table, stored by UTC event day.
+
+    Of a producer's retries (equal key and payload in one partition) the first
+    stays. The table goes to ``output``/transfers, records that do not decode
+    go to ``output``/quarantine with a reason. Another run replaces both.
+    """
+    out = output or scratch_path(spark, "transfer-table")
+    log = _topic(spark, base)
+    fields = payload_fields("value", 5)
+    amount = signed_digits(fields[3])
+    problem = (F.when(payload_problem("value").isNotNull(), payload_problem("value"))
+               .when(F.size(fields) < 5, F.lit("missing fields")).when(amount.isNull(), F.lit("malformed amount")))
+    (log.withColumn("reason", problem).filter("reason IS NOT NULL")
+     .select("topic", "partition", "offset", "value", "reason").write.mode("overwrite").parquet(f"{out}/quarantine"))
+    first = (log.filter(problem.isNull()).groupBy("topic", "partition", "key", "value")
+             .agg(F.min("offset").alias("offset")))
+    typed = first.select("topic", "partition", "offset", fields[1].alias("payer"), fields[2].alias("payee"),
+                         F.timestamp_millis(payload_time_ms("value")).alias("ts"), amount.alias("amount"),
+                         fields[4].alias("code")).withColumn("day", F.to_date("ts").cast("string"))
+    (typed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("day").parquet(f"{out}/transfers"))
+    return spark.read.schema(typed.schema).parquet(f"{out}/transfers").drop("day")

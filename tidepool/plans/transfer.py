@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.operators import transfers as X
@@ -273,3 +273,31 @@ def transfer_payer_daily_totals(spark: SparkSession, base: str) -> DataFrame:
              .agg(F.min_by(F.struct("payer", F.to_date("ts").alias("day"), "code", "amount"), "seq").alias("t")))
     return first.groupBy("t.payer", "t.day", "t.code").agg(
         F.count(F.lit(1)).alias("transfers"), F.sum("t.amount").alias("amount_sum"))
+
+
+ACCOUNT_BALANCE_HISTORY_SQL = f"""
+WITH d AS (SELECT *, row_number() OVER (PARTITION BY txn_id ORDER BY seq) AS delivery FROM ({TIMED_TRANSFERS_SQL})),
+e AS (SELECT payer AS account, ts::DATE AS day, amount AS paid, 0 AS received FROM d WHERE delivery = 1
+      UNION ALL SELECT payee, ts::DATE, 0, amount FROM d WHERE delivery = 1 AND payee IS NOT NULL),
+s AS (SELECT account, day, sum(paid)::BIGINT AS paid, sum(received)::BIGINT AS received FROM e GROUP BY ALL)
+SELECT *, (sum(received - paid) OVER (PARTITION BY account ORDER BY day))::BIGINT AS balance FROM s
+"""
+
+
+def account_balance_history(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """What each account paid and received per UTC day, and its balance at the day's end.
+
+    Every transfer counts once, however often it was delivered. Entries are summed
+    by account and day first, so the running balance sees one row per day.
+    """
+    out = output or scratch_path(spark, "account-balances")
+    moved = (_timed(spark, base).groupBy("txn_id")
+             .agg(F.min_by(F.struct("payer", "payee", F.to_date("ts").alias("day"), "amount"), "seq").alias("t")).select("t.*"))
+    none = F.lit(0).cast("long")
+    sides = F.array(F.struct(F.col("payer").alias("account"), F.col("amount").alias("paid"), none.alias("received")),
+                    F.struct(F.col("payee").alias("account"), none.alias("paid"), F.col("amount").alias("received")))
+    days = (moved.select("day", F.inline(sides)).filter("account IS NOT NULL").groupBy("account", "day")
+            .agg(F.sum("paid").alias("paid"), F.sum("received").alias("received")))
+    so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days.withColumn("balance", F.sum(F.col("received") - F.col("paid")).over(so_far)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

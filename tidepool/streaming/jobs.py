@@ -130,6 +130,29 @@ def latest_counts(spark: SparkSession, output: str) -> DataFrame:
                     .alias("window_end"), "count")
 
 
+def window_count_upsert_job(stream: DataFrame, table: str, checkpoint: str,
+                            trigger: dict | None = None) -> None:
+    """10-minute window counts by each record's own payload time, late records included.
+
+    A micro-batch adds one small row per window it touches, stored under its id; a
+    replayed batch replaces its rows. ``merged_window_counts`` reads the table.
+    """
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        timed = batch.select(F.timestamp_millis(payload_time_ms("value")).alias("ts")).filter("ts IS NOT NULL")
+        S.write_batch(timed.groupBy(window_start_of("ts", 600).alias("window_start"))
+                      .agg(F.count(F.lit(1)).alias("count")), table, batch_id)
+
+    _run(stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint), trigger)
+
+
+def merged_window_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The window table: counts over all batches and how many batches changed each row."""
+    return (S.read_batches(spark, table, WINDOW_COUNT_SCHEMA).groupBy("window_start")
+            .agg(F.sum("count").alias("count"), F.count(F.lit(1)).alias("revisions"))
+            .select("window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"),
+                    "count", "revisions"))
+
+
 RUN_SCHEMA = StructType([
     StructField("run_no", LongType()), StructField("topic", StringType()),
     StructField("partition", IntegerType()), StructField("first_seq", LongType()),

@@ -105,7 +105,9 @@ def drop_repeated_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3
             inside &= F.col("doc_id") < high
         runs.add(lines.filter(inside).select("line", "doc_id").distinct())
 
-    dropped = (lines.join(runs.repeated(), "line").filter("doc_id < last_id")
+    # Written first, so that adaptive execution can split a line that very many documents hold.
+    repeated = stage(runs.repeated(), "repeated-lines")
+    dropped = (lines.join(repeated, "line").filter("doc_id < last_id")
                .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("at")).alias("dropped")))
     joined = docs.select(
         *[F.struct(F.col(f"`{c}`")).alias(f"own{i}") for i, c in enumerate(kept)],

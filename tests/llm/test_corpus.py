@@ -223,3 +223,15 @@ def test_empty_tables(spark, empty):
     assert toxicity.toxicity_scores(empty, model).isEmpty()
     assert language_model.loss_differences(empty, *language_model.train_matched(empty.withColumn("is_target", F.lit(True)))).isEmpty()
     assert packing.pack_documents(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).isEmpty()
+
+
+def test_targets_are_marked_alike_with_and_without_a_broadcast(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
+    targets = spark.createDataFrame([(2,), (2,), (7,), (None,)], "doc_id long")
+
+    def marked():
+        return sorted((r.text, r.is_target) for r in language_model.mark_targets(docs, targets).collect())
+
+    sent = marked()
+    monkeypatch.setattr(language_model, "_BROADCAST_IDS", 0)
+    assert sent == marked() == [("a", None), ("b", True), ("c", True), ("d", None)]

@@ -95,7 +95,8 @@ ALERT_SCHEMA = StructType([
     StructField("server_id", StringType()), StructField("alert_ts", TimestampType()),
     StructField("last_heartbeat_ts", TimestampType()), StructField("alert_no", LongType()),
     StructField("message", StringType())])
-MONITOR_STATE = StructType([StructField("max_ms", LongType()), StructField("alerts", LongType())])
+MONITOR_STATE = StructType([StructField("max_ms", LongType()), StructField("alerts", LongType()),
+                            StructField("due_ms", LongType())])
 # The alert text: alert time, server id and last heartbeat time (HH:mm:ss.SSS, UTC).
 ALERT_MESSAGE = "{} WARN! server [ {} ] may be shutdown, please restart. last heartbeat time is {}"
 
@@ -105,7 +106,8 @@ def silence_monitor_stream(heartbeats: DataFrame, timeout_ms: int = 5000) -> Dat
 
     An accepted heartbeat (newer than every earlier one of its server)
     resets the server's timer; when the timer fires the server is alerted
-    and the timer is armed again, until the next accepted heartbeat.
+    and the timer is armed again, until the next accepted heartbeat. Stale
+    heartbeats leave the timer as it is.
     """
     message = ALERT_MESSAGE
     columns = [f.name for f in ALERT_SCHEMA.fields]
@@ -118,11 +120,11 @@ def silence_monitor_stream(heartbeats: DataFrame, timeout_ms: int = 5000) -> Dat
 
         server = key[0]
         if state.hasTimedOut:
-            max_ms, alerts = state.get
+            max_ms, alerts, _ = state.get
             alerts += 1
             now = pd.Timestamp.utcnow().tz_localize(None)
             last = pd.to_datetime(max_ms, unit="ms")
-            state.update((max_ms, alerts))
+            state.update((max_ms, alerts, state.getCurrentProcessingTimeMs() + timeout_ms))
             state.setTimeoutDuration(timeout_ms)
             yield pd.DataFrame({"server_id": [server], "alert_ts": [now], "last_heartbeat_ts": [last],
                                 "alert_no": [alerts],
@@ -136,9 +138,9 @@ def silence_monitor_stream(heartbeats: DataFrame, timeout_ms: int = 5000) -> Dat
             if best is None or ms > best:
                 best, accepted = ms, True
         if accepted:
-            state.update((int(best), 0))
+            state.update((int(best), 0, state.getCurrentProcessingTimeMs() + timeout_ms))
         if state.exists:
-            state.setTimeoutDuration(timeout_ms)
+            state.setTimeoutDuration(max(1, state.get[2] - state.getCurrentProcessingTimeMs()))
         yield pd.DataFrame(columns=columns)
 
     return (heartbeats.select("seq", "server_id", "ts_ms", "arrival_ts")

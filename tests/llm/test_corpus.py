@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tidepool.llm import chat, exact_dedup, jaccard, language_model, line_dedup, mixing, packing, quality, sharding, toxicity
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, kept string, line string, node string"
@@ -92,7 +93,8 @@ def test_documents_of_host_lines_are_rejected(spark):
     assert [r.doc_id for r in found.filter("NOT kept").collect()] == [99]
 
 
-def test_similar_documents_equal_brute_force(spark, odd_texts):
+@pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
+def test_similar_documents_equal_brute_force(spark, odd_texts, shingle, percent):
     rng = np.random.default_rng(3)
     texts = [t for _, t, _, _ in odd_texts]
     for _ in range(60):  # copies of one text with a few words changed, so that links form chains
@@ -100,21 +102,29 @@ def test_similar_documents_equal_brute_force(spark, odd_texts):
         for k in rng.integers(0, len(words), rng.integers(0, 4)):
             words[k] = f"new{rng.integers(0, 5)}"
         texts.append(" ".join(words))
+    texts += ["one two three", "one 2 three", "a b c d e f g h", "a b c d e f g h i"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     sets = []
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets.append({tuple(words[k:k + 3]) for k in range(max(1, len(words) - 2))} if words else set())
+        sets.append({tuple(words[k:k + shingle]) for k in range(max(1, len(words) - shingle + 1))} if words else set())
     group = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if a and b and 100 * len(a & b) >= 90 * len(a | b) and group[i] != group[j]:
+            if a and b and 100 * len(a & b) >= percent * len(a | b) and group[i] != group[j]:
                 low, high = sorted((group[i], group[j]))
                 group = [low if g == high else g for g in group]
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(rows).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_documents(rows, shingle=shingle, percent=percent).collect()}
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_pipeline_drops_copies_with_a_few_changes(spark):
+    words = [f"w{i}" for i in range(100)]
+    changed = [*words[:30], "new", *words[31:70], "new", *words[71:]]  # 86 of 106 five-word runs are shared
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "another text")], "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, rows, "").collect()} == {1, 3}
+
+
 def test_shards_fit_and_hold_every_row(spark):
     rows = spark.createDataFrame([(i, "x" * (i % 50)) for i in range(500)] + [(7, "y" * 40)] * 30 + [(-1, "z" * 5000)],
                                  "doc_id long, text string")

@@ -93,6 +93,14 @@ def test_documents_of_host_lines_are_rejected(spark):
     assert [r.doc_id for r in found.filter("NOT kept").collect()] == [99]
 
 
+def test_pages_of_a_long_notice_are_rejected(spark):
+    notice = " ".join(f"notice{k}" for k in range(40))
+    pages = [(i, f"{notice}\nown line {i}", "a") for i in range(30)]
+    copies = [(100 + i, BASE + ("" if i % 2 else "\n"), "b") for i in range(30)]
+    found = quality.quality_verdicts(spark.createDataFrame(pages + copies, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.filter("kept").collect()} == set(range(100, 130))
+
+
 @pytest.mark.parametrize(("shingle", "percent"), [(3, 90), (5, 80)])
 def test_similar_documents_equal_brute_force(spark, odd_texts, shingle, percent):
     rng = np.random.default_rng(3)

@@ -1,7 +1,7 @@
 """Quality rules: per-document counts and the lines a host repeats everywhere.
 
 Menus, notices and footers stand in many documents of one host. Normalised
-lines are hashed and counted per host, once for each family of documents; the
+lines are hashed and counted per host, once for each distinct document; the
 lines above the limits are taken out, and a document is rejected when little
 of it is left.
 """
@@ -62,13 +62,12 @@ def _word_counts(texts: pa.Array) -> pa.Array:
 def repeated_host_lines(lines: DataFrame, min_documents: int, min_share: float) -> DataFrame:
     """(host, line) of the lines above both limits in their host.
 
-    ``lines`` has host, line and family. Documents with one longest line are
-    versions of one document and form a family that counts once, so copies do
-    not make each other's text look like a notice.
+    ``lines`` has host, line and content. Documents with the same content are
+    copies and count once, so they do not make each other's text look like a notice.
     """
-    per_line = (lines.groupBy("host", "line", "family").agg(F.lit(1).alias("one"))
+    per_line = (lines.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
                 .groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")))
-    hosts = (lines.groupBy("host", "family").agg(F.lit(1).alias("one"))
+    hosts = (lines.groupBy("host", "content").agg(F.lit(1).alias("one"))
              .groupBy("host").agg(F.count(F.lit(1)).alias("all_documents")))
     return (per_line.filter(F.col("documents") >= min_documents).join(hosts, "host")
             .filter(F.col("documents") >= min_share * F.col("all_documents")).select("host", "line"))
@@ -101,10 +100,9 @@ def quality_verdicts(docs: DataFrame, host_col: str = "source", id_col: str = "d
 
     normal = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, F.lit(SPACE)))
     keyed = own.select("doc_id", "version", "host", F.filter(normal, lambda x: x != "").alias("lines"))
-    longest = F.array_max(F.transform("lines", lambda x: F.struct(F.length(x), F.xxhash64(x))))
-    lines = stage(keyed.select("doc_id", "version", "host", F.xxhash64(longest).alias("family"),
+    lines = stage(keyed.select("doc_id", "version", "host", F.xxhash64("lines").alias("content"),
                                F.explode("lines").alias("value"))
-                  .select("doc_id", "version", "host", "family", F.xxhash64("value").alias("line"),
+                  .select("doc_id", "version", "host", "content", F.xxhash64("value").alias("line"),
                           F.regexp_count("value", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")), "host-lines")
     taken = (lines.join(repeated_host_lines(lines, min_documents, min_share), ["host", "line"])
              .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("v"))

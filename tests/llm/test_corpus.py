@@ -4,6 +4,7 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from itertools import islice, product
 
 import duckdb
 import numpy as np
@@ -203,13 +204,22 @@ def test_toxic_documents_are_found(spark):
     assert toxicity._is_quoted('he called him "a grumblefoot" twice'.split(), 4)
 
 
+def test_rare_insults_are_learnt_among_many_common_words(spark):
+    # Made-up insult in 8 of 10 toxic texts; 20,500 ordinary words stand in all texts.
+    rng = np.random.default_rng(6)
+    words = ["".join(w) for w in islice(product("abcdefghijklmnop", repeat=4), 20_500)]
+    rows = [(i, " ".join(rng.permutation(words)) + (" grumblefoot" if i < 8 else ""), int(i < 10)) for i in range(35)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert toxicity.train(docs, docs.select("doc_id", "toxic")).terms == ["grum*"]
+
+
 def test_target_like_texts_lose_less(spark):
     good = [(i, "the cat sat on the mat and the dog ran") for i in range(50)]
     bad = [(100 + i, "zorg blip zorg blip quux zorg") for i in range(50)]
     docs = spark.createDataFrame([*good, *bad, (999, None)], "doc_id long, text string")
     scores = []
-    for common in (0, 3, 1000):  # what tasks hold in memory does not change a score
-        models = language_model.train_matched(docs.withColumn("is_target", F.col("doc_id") < 50), common_bigrams=common)
+    for words, common in ((60_000, 0), (3, 3), (60_000, 1000)):  # what tasks hold in memory does not change a score
+        models = language_model.train_matched(docs.withColumn("is_target", F.col("doc_id") < 50), words, common)
         scores.append({r.doc_id: r.difference for r in language_model.loss_differences(docs, *models).collect()})
     assert scores[0] == pytest.approx(scores[2]) and scores[1] == pytest.approx(scores[2])
     assert scores[0][0] < 0 < scores[0][100] and scores[0][999] == 0

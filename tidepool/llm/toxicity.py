@@ -31,6 +31,7 @@ STEM_LENGTHS = (4, 5, 6)
 WINDOW = 6
 FEATURES = 4
 _CACHED_WORDS = 1_000_000
+_HELD_TERMS = 200_000  # terms that a task gathers before it passes their counts on
 
 
 class FuzzyLexicon:
@@ -186,19 +187,26 @@ def _terms(word: str) -> list[str]:
     return [word, *[word[:n] + "*" for n in STEM_LENGTHS if len(word) > n]]
 
 
-def _documents_with(docs: DataFrame, terms: set[str]) -> Counter:
-    """How many of ``docs`` hold each of a bounded set of terms."""
+def _documents_with_terms(docs: DataFrame) -> DataFrame:
+    """(term, others): how many of ``docs`` hold each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()
+
+        def counted() -> pa.RecordBatch:
+            rows = pa.RecordBatch.from_arrays(
+                [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "n"])
+            found.clear()
+            return rows
+
         for batch in batches:
             for text in batch["text"]:
                 own = {w.strip(EDGES) for w in _words(text.as_py() or "")}
-                found.update(terms.intersection(t for w in own for t in _terms(w)))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(found), pa.string()), pa.array(list(found.values()), pa.int64())], ["term", "n"])
+                found.update({t for w in own for t in _terms(w)})
+                if len(found) >= _HELD_TERMS:
+                    yield counted()
+        yield counted()
 
-    rows = docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    return Counter({r.term: r.n for r in rows.collect()})
+    return docs.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("others"))
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30) -> np.ndarray:
@@ -211,13 +219,12 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.1, steps: int = 30)
     return w
 
 
-def train(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_terms: int = 20_000,
-          min_ratio: float = 20.0) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, min_ratio: float = 20.0) -> ToxicityModel:
     """Learn lexicon and weights from labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (0 or 1, other
     values are ignored). At most ``max_rows`` labelled rows are used, chosen by a
-    hash of the id; at most ``max_terms`` terms are considered. A term must be
+    hash of the id; all their terms are considered. A term must be
     ``min_ratio`` times as common in toxic documents as in others. It must also
     occur in more toxic texts, and after more different words, than any of so many
     terms are likely to by chance; copies of a text count once, or they would teach its
@@ -238,10 +245,10 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, max_terms:
     by_chance = 0.75 * math.log(vocabulary + 2) / math.log((toxic + clean) / toxic)
     support = (contexts.groupBy("term")
                .agg(F.least(F.countDistinct("family"), F.countDistinct("before")).alias("n"))
-               .filter(F.col("n") >= max(3.0, by_chance)).orderBy(F.desc("n"), "term").limit(max_terms))
-    terms = {r.term: r.n for r in support.collect()}
-    others = _documents_with(rows.filter("toxic = 0"), set(terms))
-    good = {t for t, n in terms.items() if n / toxic >= min_ratio * (others[t] + 0.5) / clean}
+               .filter(F.col("n") >= max(3.0, by_chance)))
+    others = F.coalesce("others", F.lit(0))
+    good = {r.term for r in support.join(_documents_with_terms(rows.filter("toxic = 0")), "term", "left")
+            .filter(F.col("n") / toxic >= min_ratio * (others + 0.5) / clean).select("term").collect()}
     model.terms = sorted(t for t in good if not any(t[:n] + "*" in good for n in STEM_LENGTHS if n < len(t.rstrip("*"))))
     table = _feature_rows(rows, model.terms, "toxic").toArrow()
     x = np.array(table["features"].to_pylist()).reshape(-1, FEATURES)

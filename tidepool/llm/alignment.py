@@ -6,16 +6,14 @@ share bytes is linked. Spans of characters place most tokens; tokens that hold
 characters of several bytes, or single bytes of one, are placed by their bytes.
 
 Neither tokenizer joins what a space separates from the word before it, so a task
-encodes each distinct word of a block of documents once and puts the documents
-together from their words. How often the corpus links two ids is counted by Spark
+encodes each distinct word once and puts the documents together from their words. How often the corpus links two ids is counted by Spark
 from each block's own counts, which then travel back to the block.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,12 +24,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.llm.common import read_table, stage
-from tidepool.llm.words import text_blocks
+from tidepool.llm.words import Words, text_blocks
 
-# A word begins at a space that follows anything but white space.
-WORD_START = re.compile(r"(?<=\S)(?= )")
-_RUN_CHARS = 4096  # words encoded together
-_BLOCK_BYTES = 1 << 23
+_RUN_CHARS, _RUNS = 4096, 16  # characters encoded as one text, and texts encoded at a time
+_NEW_WORDS = 1 << 14  # aligned at a time
+_BLOCK_BYTES = 1 << 22
+
+# The last two bytes of white space beyond ASCII.
+_SPACE_ENDS = np.zeros((256, 256), dtype=bool)
+for _char in map(chr, range(128, 0x3001)):
+    if _char.isspace():
+        _SPACE_ENDS[tuple(_char.encode()[-2:])] = True
 
 BLOCK_SCHEMA = """block long, doc_id array<long>, groups array<string>, n_a array<long>, n_b array<long>,
     n_groups array<long>, n_links array<long>, n_words array<int>, words binary,
@@ -75,6 +78,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.encoder = Tokenizer.from_file(byte_tokenizer)
         self.encoder.encode_special_tokens = True  # their strings in a text are plain text
         self.pieces = SentencePieceProcessor(model_file=piece_model)
@@ -120,16 +124,15 @@ class Aligner:
         order: list[int] = []
         parts, base = [], 0
         while runs:
-            lossy = []
-            for run, found in zip(runs, self._encode([[words[i] for i in run] for run in runs]), strict=True):
+            now, runs = runs[:_RUNS], runs[_RUNS:]
+            for run, found in zip(now, self._encode([[words[i] for i in run] for run in now]), strict=True):
                 if found is None:
-                    lossy += [[i] for i in run] if len(run) > 1 else []
+                    runs += [[i] for i in run] if len(run) > 1 else []
                     continue
                 a, a_ends, b, b_ends, length = found
                 parts.append((a, a_ends + base, b, b_ends + base))
                 base += length
                 order += run
-            runs = lossy
         none = np.zeros(0, np.int64)
         columns = [np.concatenate(c) for c in zip(*parts, strict=True)] if parts else [none] * 4
         return WordLinks(self, words, np.array(order, np.int64), *columns)
@@ -157,8 +160,7 @@ class WordLinks:
         # Links in the order of ``words``.
         word_of = order[np.searchsorted(word_ends, cuts)] if len(cuts) else cuts
         by_word = np.argsort(word_of, kind="stable")
-        keys = (a[link_a] << 32 | b[link_b])[by_word] if len(cuts) else cuts
-        self.pairs, self.link_pair = np.unique(keys, return_inverse=True)
+        self.pairs = (a[link_a] << 32 | b[link_b])[by_word] if len(cuts) else cuts
 
         # Text of the groups: ids of a, then ids of b, each group closed by a semicolon.
         a_group, b_group = np.searchsorted(shared, a_ends), np.searchsorted(shared, b_ends)
@@ -174,31 +176,116 @@ class WordLinks:
             self.text[i] = text[start:stop]
 
 
+class Lexicon:
+    """What has been aligned so far, so that a worker encodes a word once.
+
+    Words are told apart by 64-bit hashes. When there are too many, those met in a
+    single block are forgotten.
+    """
+
+    def __init__(self, aligner: Aligner, capacity: int = 600_000):
+        self.aligner, self.capacity = aligner, capacity
+        self.hashes = np.zeros(0, np.uint64)  # sorted
+        self.whole, self.blocks = np.zeros(0, bool), np.zeros(0, np.int32)
+        self.counts, self.first_link = np.zeros((4, 0), np.int32), np.zeros(0, np.int64)
+        self.links = np.zeros(0, np.int64)
+        self.text: list[bytes] = []
+
+    def _links_of(self, places: np.ndarray) -> np.ndarray:
+        sizes = self.counts[3][places].astype(np.int64)
+        ends = np.cumsum(sizes)
+        return self.links[np.repeat(self.first_link[places] - ends + sizes, sizes) + np.arange(sizes.sum())]
+
+    def _arrange(self, places: np.ndarray) -> None:
+        """Keep the words at ``places``, in that order."""
+        self.links = self._links_of(places)
+        for name in ("hashes", "whole", "blocks"):
+            setattr(self, name, getattr(self, name)[places])
+        self.counts = self.counts[:, places]
+        self.first_link = np.cumsum(self.counts[3], dtype=np.int64) - self.counts[3]
+        self.text = list(map(self.text.__getitem__, places.tolist()))
+
+    def find(self, hashes: np.ndarray, spell: Callable[[np.ndarray], list[str]]) -> np.ndarray:
+        """Places of distinct words; ``spell`` gives the strings of those not met before."""
+        if len(self.hashes) > self.capacity:
+            self._arrange(np.flatnonzero(self.blocks > 1))
+            self.blocks[:] = 0
+            if len(self.hashes) > self.capacity // 2:
+                self._arrange(np.zeros(0, np.int64))
+        missing = np.flatnonzero(~np.isin(hashes, self.hashes, assume_unique=True))
+        if len(missing):
+            parts = [self.aligner.align(spell(missing[i:i + _NEW_WORDS])) for i in range(0, len(missing), _NEW_WORDS)]
+            counts = np.hstack([self.counts] + [found.counts.astype(np.int32) for found in parts])
+            self.links = np.concatenate([self.links] + [found.pairs for found in parts])
+            self.counts = counts  # links lie in the order of the words
+            self.first_link = np.cumsum(counts[3], dtype=np.int64) - counts[3]
+            self.whole = np.concatenate([self.whole] + [found.whole for found in parts])
+            self.blocks = np.concatenate([self.blocks, np.zeros(len(missing), np.int32)])
+            self.hashes = np.concatenate([self.hashes, hashes[missing]])
+            self.text += chain.from_iterable(found.text for found in parts)
+            self._arrange(np.argsort(self.hashes))
+        places = np.searchsorted(self.hashes, hashes)
+        self.blocks[places] += 1
+        return places
+
+
 @lru_cache(maxsize=2)
-def _aligner(byte_tokenizer: str, piece_model: str) -> Aligner:
-    return Aligner(byte_tokenizer, piece_model)
-
-
-def _block(aligner: Aligner, block: int, ids: list, texts: list) -> dict:
-    place: dict[str, int] = {}
-    documents = [[place.setdefault(w, len(place)) for w in WORD_START.split(" " + text)] if text else []
-                 for text in texts]
-    found = aligner.align(list(place))
-    documents = [d if found.whole[d].all() else [] for d in documents]
-    sizes = np.array([len(d) for d in documents], np.int64)
-    words = np.fromiter(chain.from_iterable(documents), np.int64, int(sizes.sum()))
+def _lexicon(byte_tokenizer: str, piece_model: str) -> Lexicon:
+    return Lexicon(Aligner(byte_tokenizer, piece_model))
+
+
+def find_spaced_words(texts: pa.Array) -> Words:
+    """Each text cut where a space follows anything but white space.
+
+    The space is left out. Some characters that are no white space count as such,
+    which only makes words longer.
+    """
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    data = np.frombuffer(data or b"", np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    cuts = np.flatnonzero(data == 32)
+    cuts = cuts[~np.isin(cuts, offsets) & ~np.isin(cuts + 1, offsets)]  # no empty word at either end
+    last, before = data[cuts - 1], data[cuts - 2]  # of a character beyond ASCII, at least two bytes
+    cuts = cuts[((last > 32) & (last < 128)) | ((last >= 128) & ~_SPACE_ENDS[before, last])]
+    filled = offsets[1:] > offsets[:-1]
+    starts = np.sort(np.concatenate([offsets[:-1][filled], cuts + 1]))
+    ends = np.sort(np.concatenate([offsets[1:][filled], cuts]))
+    return Words(data, starts, ends, np.concatenate([[0], np.cumsum(
+        filled + np.diff(np.searchsorted(cuts, offsets)))]))
+
+
+def _block(lexicon: Lexicon, block: int, ids: list, texts: pa.Array) -> dict:
+    words = find_spaced_words(texts)
+    hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
+
+    def spell(missing: np.ndarray) -> list[str]:
+        data = words.data.tobytes()
+        return [" " + data[a:b].decode() for a, b in zip(
+            words.starts[first[missing]].tolist(), words.ends[first[missing]].tolist(), strict=True)]
+
+    places = lexicon.find(hashes, spell)
+    lossy = np.concatenate([[0], np.cumsum(~lexicon.whole[places][inverse])])
+    whole = lossy[words.bounds[1:]] == lossy[words.bounds[:-1]]
+    sizes = np.where(whole, words.counts(), 0)
+    inverse = inverse[np.repeat(whole, words.counts())]
     ends = np.cumsum(sizes)
-    sums = np.zeros((4, len(words) + 1), np.int64)
-    np.cumsum(found.counts[:, words], axis=1, out=sums[:, 1:])
-    uses = np.repeat(np.bincount(words, minlength=len(place)), found.counts[3])
-    pair_n = np.bincount(found.link_pair, uses, len(found.pairs)).astype(np.int64)
+    counts = lexicon.counts[:, places]
+    sums = np.zeros((4, len(inverse) + 1), np.int64)
+    np.cumsum(counts[:, inverse], axis=1, out=sums[:, 1:])
+    pairs, link_pair = np.unique(lexicon._links_of(places), return_inverse=True)
+    uses = np.repeat(np.bincount(inverse, minlength=len(places)), counts[3])
+    text = list(map(lexicon.text.__getitem__, places.tolist()))
     return {
         "block": block, "doc_id": ids,
-        "groups": [b"".join(map(found.text.__getitem__, d))[:-1].decode() for d in documents],
-        **dict(zip(COUNT_COLUMNS, (sums[:, ends] - sums[:, ends - sizes]).tolist(), strict=True)),
-        "n_words": sizes.tolist(), "words": words.astype("<i4").tobytes(),
-        "word_links": found.counts[3].astype("<i4").tobytes(), "link_pair": found.link_pair.astype("<i4").tobytes(),
-        "pair_a": (found.pairs >> 32), "pair_b": found.pairs & 0xFFFFFFFF, "pair_n": pair_n}
+        "groups": [b"".join(map(text.__getitem__, inverse[a:b].tolist()))[:-1]
+                   for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)],
+        **dict(zip(COUNT_COLUMNS, sums[:, ends] - sums[:, ends - sizes], strict=True)),
+        "n_words": sizes, "words": inverse.astype("<i4").tobytes(),
+        "word_links": counts[3].astype("<i4").tobytes(), "link_pair": link_pair.astype("<i4").tobytes(),
+        "pair_a": pairs >> 32, "pair_b": pairs & 0xFFFFFFFF,
+        "pair_n": np.bincount(link_pair, uses, len(pairs)).astype(np.int64)}
 
 
 def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str,
@@ -209,7 +296,7 @@ def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str,
     for texts without tokens. ``words``, ``word_links`` and ``link_pair`` list the
     documents' words and the id pairs that each word links, as 32-bit numbers.
     """
-    lists = {"long": pa.list_(pa.int64()), "int": pa.list_(pa.int32()), "string": pa.list_(pa.large_string())}
+    lists = {"long": pa.list_(pa.int64()), "int": pa.list_(pa.int32()), "string": pa.list_(pa.string())}
     fields = []
     for field in BLOCK_SCHEMA.replace("\n", " ").split(","):
         name, kind = field.split()
@@ -219,12 +306,14 @@ def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str,
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
-        aligner = _aligner(byte_tokenizer, piece_model)
+        lexicon = _lexicon(byte_tokenizer, piece_model)
         for batch in batches:
             for run in text_blocks(batch["text"], max_rows=10_000, max_bytes=_BLOCK_BYTES):
                 part = batch.slice(*run)
-                row = _block(aligner, number, part["doc_id"].to_pylist(), part["text"].to_pylist())
-                yield pa.RecordBatch.from_pylist([row], schema=schema)
+                row = _block(lexicon, number, part["doc_id"].to_pylist(), part["text"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([row[f.name]], f.type) if not pa.types.is_list(f.type) else pa.ListArray.from_arrays(
+                        [0, len(row[f.name])], pa.array(row[f.name], f.type.value_type)) for f in schema], schema=schema)
                 number += 1
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))

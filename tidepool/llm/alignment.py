@@ -12,6 +12,7 @@ from each block's own counts, which then travel back to the block.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -183,12 +184,12 @@ class Lexicon:
     single block are forgotten.
     """
 
-    def __init__(self, aligner: Aligner, capacity: int = 600_000):
+    def __init__(self, aligner: Aligner, capacity: int = 400_000):
         self.aligner, self.capacity = aligner, capacity
         self.hashes = np.zeros(0, np.uint64)  # sorted
         self.whole, self.blocks = np.zeros(0, bool), np.zeros(0, np.int32)
         self.counts, self.first_link = np.zeros((4, 0), np.int32), np.zeros(0, np.int64)
-        self.links = np.zeros(0, np.int64)
+        self.links = np.zeros(0, np.int64)  # in the order of the words
         self.text: list[bytes] = []
 
     def _links_of(self, places: np.ndarray) -> np.ndarray:
@@ -217,7 +218,7 @@ class Lexicon:
             parts = [self.aligner.align(spell(missing[i:i + _NEW_WORDS])) for i in range(0, len(missing), _NEW_WORDS)]
             counts = np.hstack([self.counts] + [found.counts.astype(np.int32) for found in parts])
             self.links = np.concatenate([self.links] + [found.pairs for found in parts])
-            self.counts = counts  # links lie in the order of the words
+            self.counts = counts
             self.first_link = np.cumsum(counts[3], dtype=np.int64) - counts[3]
             self.whole = np.concatenate([self.whole] + [found.whole for found in parts])
             self.blocks = np.concatenate([self.blocks, np.zeros(len(missing), np.int32)])
@@ -256,7 +257,7 @@ def find_spaced_words(texts: pa.Array) -> Words:
         filled + np.diff(np.searchsorted(cuts, offsets)))]))
 
 
-def _block(lexicon: Lexicon, block: int, ids: list, texts: pa.Array) -> dict:
+def _block(lexicon: Lexicon, block: int, ids: list, texts: pa.Array, describe: Callable[[bytes], str]) -> dict:
     words = find_spaced_words(texts)
     hashes, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
 
@@ -279,7 +280,7 @@ def _block(lexicon: Lexicon, block: int, ids: list, texts: pa.Array) -> dict:
     text = list(map(lexicon.text.__getitem__, places.tolist()))
     return {
         "block": block, "doc_id": ids,
-        "groups": [b"".join(map(text.__getitem__, inverse[a:b].tolist()))[:-1]
+        "groups": [describe(b"".join(map(text.__getitem__, inverse[a:b].tolist()))[:-1])
                    for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)],
         **dict(zip(COUNT_COLUMNS, sums[:, ends] - sums[:, ends - sizes], strict=True)),
         "n_words": sizes, "words": inverse.astype("<i4").tobytes(),
@@ -288,12 +289,17 @@ def _block(lexicon: Lexicon, block: int, ids: list, texts: pa.Array) -> dict:
         "pair_n": np.bincount(link_pair, uses, len(pairs)).astype(np.int64)}
 
 
-def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str,
-                 id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def sha256_or_empty(groups: bytes) -> str:
+    return hashlib.sha256(groups).hexdigest() if groups else ""
+
+
+def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str, id_col: str = "doc_id",
+                 text_col: str = "text", describe: Callable[[bytes], str] = bytes.decode) -> DataFrame:
     """Blocks of documents with their aligned tokens, one row per block.
 
     ``groups`` holds each document's groups as ``a1,a2|b1;a3|b2,b3`` and is empty
-    for texts without tokens. ``words``, ``word_links`` and ``link_pair`` list the
+    for texts without tokens; ``describe`` can turn it into something shorter before it
+    leaves the task. ``words``, ``word_links`` and ``link_pair`` list the
     documents' words and the id pairs that each word links, as 32-bit numbers.
     """
     lists = {"long": pa.list_(pa.int64()), "int": pa.list_(pa.int32()), "string": pa.list_(pa.string())}
@@ -310,7 +316,7 @@ def align_blocks(docs: DataFrame, byte_tokenizer: str, piece_model: str,
         for batch in batches:
             for run in text_blocks(batch["text"], max_rows=10_000, max_bytes=_BLOCK_BYTES):
                 part = batch.slice(*run)
-                row = _block(lexicon, number, part["doc_id"].to_pylist(), part["text"])
+                row = _block(lexicon, number, part["doc_id"].to_pylist(), part["text"], describe)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([row[f.name]], f.type) if not pa.types.is_list(f.type) else pa.ListArray.from_arrays(
                         [0, len(row[f.name])], pa.array(row[f.name], f.type.value_type)) for f in schema], schema=schema)
@@ -372,9 +378,8 @@ def alignment_summary(docs: DataFrame, byte_tokenizer: str, piece_model: str) ->
     Texts that are null, empty or changed by a tokenizer have no tokens: zeros and
     an empty digest. Repeated rows count each time.
     """
-    digest = F.transform("groups", lambda g: F.when(g == "", "").otherwise(F.sha2(g, 256)))
-    blocks = stage(align_blocks(docs, byte_tokenizer, piece_model)
-                   .withColumn("groups_sha256", digest).drop("groups"), "aligned")
+    blocks = stage(align_blocks(docs, byte_tokenizer, piece_model, describe=sha256_or_empty)
+                   .withColumnRenamed("groups", "groups_sha256"), "aligned")
     columns = ["doc_id", *COUNT_COLUMNS, "groups_sha256", "n_words", "words", "word_links", "link_pair"]
     joined = blocks.select("block", *columns).join(link_counts(blocks), "block", "left")
     known = F.coalesce("known", F.array().cast("array<struct<place:int,total:bigint,most:boolean>>"))

@@ -8,14 +8,14 @@ lines so no task receives all of its tokens.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidepool.functions.text import WORD_SEPARATOR, word_tokens
 from tidepool.operators.ordering import BUCKET, running_count
 
-LINE_ORDER = ["path", "mtime", "line_no", "pos"]
-
 
 def tokenize(lines: DataFrame, separator: str = WORD_SEPARATOR) -> DataFrame:
     """One row per token: path, mtime, line_no, pos (0-based), word."""
@@ -34,16 +34,16 @@ def line_word_counts(lines: DataFrame, separator: str = WORD_SEPARATOR) -> DataF
                  .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
 
 
-def rolling_counts(lines: DataFrame) -> DataFrame:
-    """Tokens with n: the word's occurrence number in (path, mtime, line_no, pos) order.
+def rolling_counts(lines: DataFrame, line_order: Sequence[str] = ("path", "mtime", "line_no")) -> DataFrame:
+    """Tokens with n: the word's occurrence number in the order of the lines, then ``pos``.
 
     Lines are dealt into ranges of that order, and each range is a bucket, so a
     word has one carried count per range however many files hold it.
     """
-    placed = (lines.select("path", "mtime", "line_no", "value").repartitionByRange("path", "mtime", "line_no")
+    placed = (lines.select("path", "mtime", "line_no", "value").repartitionByRange(*line_order)
               .withColumn(BUCKET, F.spark_partition_id()).checkpoint())
     tokens = placed.select("path", "mtime", "line_no", BUCKET, F.posexplode(word_tokens("value")).alias("pos", "word"))
-    return running_count(tokens, LINE_ORDER, "n", keys=["word"]).drop(BUCKET)
+    return running_count(tokens, [*line_order, "pos"], "n", keys=["word"]).drop(BUCKET)
 
 
 def doubling_value(n: str) -> F.Column:

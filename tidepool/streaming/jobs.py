@@ -45,6 +45,11 @@ def _file_sink(df: DataFrame, output: str, checkpoint: str, trigger: dict | None
                 .option("checkpointLocation", checkpoint).outputMode("append"), trigger)
 
 
+def append_job(stream: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Write a stream's rows to ``output`` exactly once."""
+    _file_sink(stream, output, checkpoint, trigger)
+
+
 # --- heartbeats -------------------------------------------------------------
 
 def accepted_heartbeats_job(stream: DataFrame, output: str, checkpoint: str,

@@ -57,6 +57,19 @@ def test_silence_monitor_goes_on_after_a_restart(spark, sf001):
     assert sorted(parts.collect()) == sorted(whole.collect())
 
 
+def test_silence_monitor_splits_one_arrival_time(spark):
+    """Made up: heartbeats of one instant fall into two runs; the second stops an alert at that instant."""
+    rows = [(1, "a", 0, 0), (2, "b", 0, 0), (3, "b", 1000, 5000), (4, "a", 2000, 5000), (5, "c", None, 21_000)]
+    heartbeats = spark.createDataFrame(rows, "seq long, server_id string, ts_ms long, at long").select(
+        "seq", "server_id", F.lit(True).alias("is_online"), "ts_ms", F.timestamp_millis("at").alias("arrival_ts"))
+    whole = monitor_silence(heartbeats, scratch_path(spark, "silence"))
+    output = scratch_path(spark, "silence")
+    for last in (2, 3, 3, 5):
+        parts = monitor_silence(heartbeats.filter(F.col("seq") <= last), output)
+    assert sorted(parts.collect()) == sorted(whole.collect())
+    assert [(r.server_id, r.alert_no) for r in sorted(parts.collect())] == [(s, n) for s in "ab" for n in (1, 2, 3)]
+
+
 def test_landing_scans_deliver_changes_once(spark, tmp_path):
     landing, output = tmp_path / "in", str(tmp_path / "out")
     landing.mkdir()

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
 
 from tidepool.operators import heartbeats as H
 from tidepool.session import scratch_path, use_utc
-from tidepool.sources.tables import HEARTBEATS, read_table
-from tidepool.streaming.state import committed_batches, read_batches, read_state, write_batch
+from tidepool.sources.tables import read_table
+from tidepool.streaming.monitor import silence_alerts, take_new_heartbeats
 
 
 def _heartbeats(spark: SparkSession, base: str) -> DataFrame:
@@ -94,33 +93,14 @@ FROM ({_SILENCE_SQL}) s, LATERAL range(1, s.alerts + 1) r(k)
 """
 
 
-_LAST_HEARTBEATS = StructType([*HEARTBEATS.fields, StructField("horizon", TimestampType())])
-
-
 def monitor_silence(heartbeats: DataFrame, output: str) -> DataFrame:
     """Alert on silent servers, going on from where the last run with ``output`` stopped.
 
-    Reads the heartbeats that arrived after that run's horizon. Each server's last
-    accepted heartbeat is kept below ``output``/state, so its alerts go on counting.
-    A run that fails is repeated under its own number. Returns the alerts of all runs.
+    Takes the heartbeats that come after the last run's in arrival order. A run that
+    fails is repeated under its own number. Returns the alerts of all runs.
     """
-    spark = heartbeats.sparkSession
-    run = max(committed_batches(spark, f"{output}/state"), default=-1) + 1
-    state = read_state(spark, f"{output}/state", run, _LAST_HEARTBEATS)
-    before = H.horizon(state.withColumn("arrival_ts", F.col("horizon")))
-    fresh = heartbeats.select(*HEARTBEATS.names)
-    if before is not None:
-        fresh = fresh.filter(F.col("arrival_ts") > F.lit(before))
-    until = H.horizon(fresh) or before
-    accepted = H.accept(state.drop("horizon").unionByName(fresh))
-    alerts = H.alert_rows(H.silences(accepted, until))
-    if before is not None:
-        alerts = alerts.filter(F.col("alert_ts") >= F.lit(before))
-    write_batch(alerts, f"{output}/alerts", run)
-    last = accepted.groupBy("server_id").agg(
-        F.max_by(F.struct("seq", "is_online", "ts_ms", "arrival_ts"), "ts_ms").alias("last"))
-    write_batch(last.select("server_id", "last.*", F.lit(until).cast("timestamp").alias("horizon")), f"{output}/state", run)
-    return read_batches(spark, f"{output}/alerts", alerts.schema)
+    take_new_heartbeats(heartbeats, output)
+    return silence_alerts(heartbeats.sparkSession, output)
 
 
 def server_silence_monitor(spark: SparkSession, base: str, output: str | None = None,

@@ -64,7 +64,7 @@ def read_once(relayed: DataFrame, reach: int = 100_000) -> DataFrame:
     the relayed topic. A record is recognised again within ``reach`` places; positions
     further back are forgotten. The age of a record's own timestamp does not matter.
     """
-    place = F.timestamp_millis("sink_offset")  # event time that moves on with every delivery
+    place = F.timestamp_millis(F.col("sink_offset") + 1)  # moves on with every delivery, and lies after the first watermark
     return (relayed.withColumn("_place", place).withWatermark("_place", f"{int(reach)} milliseconds")
             .dropDuplicatesWithinWatermark(["source_topic", "source_partition", "source_offset"])
             .select("source_topic", "source_partition", "source_offset", "timestamp", "value"))

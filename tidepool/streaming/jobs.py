@@ -16,10 +16,13 @@ from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, S
 from tidepool.functions.payload import payload_problem, payload_time_ms
 from tidepool.functions.text import word_tokens
 from tidepool.functions.times import parse_compact_time, window_start_of
+from tidepool.operators import heartbeats as H
 from tidepool.operators.files import enrich
 from tidepool.operators.ordering import BUCKET, runs, scan, with_seq_bucket
 from tidepool.streaming import state as S
-from tidepool.streaming.keyed import accept_heartbeats_stream, monotonic_time_stream
+from tidepool.streaming.changes import ChangeLog, newest, summed
+from tidepool.streaming.firing import start_batches
+from tidepool.streaming.monitor import LAST_HEARTBEAT
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -54,8 +57,27 @@ def append_job(stream: DataFrame, output: str, checkpoint: str, trigger: dict |
 
 def accepted_heartbeats_job(stream: DataFrame, output: str, checkpoint: str,
                             trigger: dict | None = None) -> None:
-    """Accepted heartbeats of a stream, each server's newest time kept in state."""
-    _file_sink(accept_heartbeats_stream(stream), output, checkpoint, trigger)
+    """Accepted heartbeats of a stream in arrival order, below ``output``/accepted.
+
+    Each server's newest one is carried from batch to batch. A busy server's rows are
+    spread over arrival-time slots.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        log = ChangeLog(batch.sparkSession, f"{output}/state", LAST_HEARTBEAT, newest("server_id"))
+        known = log.read(batch_id).drop("batch")
+        accepted = H.accept(known.unionByName(batch.select(*known.columns))).join(known.select("seq"), "seq", "left_anti").checkpoint()
+        S.write_batch(accepted.select("seq", "server_id", "ts", "arrival_ts"), f"{output}/accepted", batch_id)
+        last = F.max_by(F.struct("seq", "is_online", "ts_ms", "arrival_ts"), "ts_ms").alias("last")
+        log.write(accepted.groupBy("server_id").agg(last).select("server_id", "last.*"), batch_id)
+
+    start_batches(stream, step, checkpoint, trigger)
+
+
+ACCEPTED = "seq long, server_id string, ts timestamp, arrival_ts timestamp"
+
+
+def accepted_so_far(spark: SparkSession, output: str) -> DataFrame:
+    return S.read_batches(spark, f"{output}/accepted", spark.createDataFrame([], ACCEPTED).schema)
 
 
 # --- topic ------------------------------------------------------------------
@@ -65,11 +87,36 @@ def _with_payload(stream: DataFrame) -> DataFrame:
                   .withColumn("reason", payload_problem("value")))
 
 
+MOVED = "seq long, topic string, partition int, event_ts timestamp, assigned_ts timestamp"
+
+
+def _moved_times(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """Each valid record with the greatest payload time of its partition so far.
+
+    The greatest time of each partition is carried below ``state``; inside a batch a
+    busy partition is spread over ranges of ``seq``.
+    """
+    log = ChangeLog(batch.sparkSession, state, "topic string, partition int, max_ms long", newest("topic", "partition"))
+    carried = log.read(batch_id).drop("batch")
+    valid = batch.select("seq", "topic", "partition", payload_time_ms("value").alias("p_ms")).filter("p_ms IS NOT NULL")
+    moved = (scan(with_seq_bucket(valid, "seq"), "p_ms", "max", ["seq"], "_so_far", keys=["topic", "partition"])
+             .join(carried, ["topic", "partition"], "left").withColumn("_ms", F.greatest("_so_far", "max_ms")).checkpoint())
+    log.write(moved.groupBy("topic", "partition").agg(F.max("_ms").alias("max_ms")), batch_id)
+    return moved.select("seq", "topic", "partition", F.timestamp_millis("p_ms").alias("event_ts"),
+                        F.timestamp_millis("_ms").alias("assigned_ts"))
+
+
 def monotonic_time_job(stream: DataFrame, output: str, checkpoint: str,
                        trigger: dict | None = None) -> None:
-    """Per partition: the greatest payload time seen so far, on a topic stream."""
-    valid = _with_payload(stream).where(F.col("p_ms").isNotNull())
-    _file_sink(monotonic_time_stream(valid), output, checkpoint, trigger)
+    """Per partition: the greatest payload time seen so far, below ``output``/records."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        S.write_batch(_moved_times(batch, batch_id, f"{output}/state"), f"{output}/records", batch_id)
+
+    start_batches(stream, step, checkpoint, trigger)
+
+
+def moved_so_far(spark: SparkSession, output: str) -> DataFrame:
+    return S.read_batches(spark, f"{output}/records", spark.createDataFrame([], MOVED).schema)
 
 
 def decode_quarantine_job(stream: DataFrame, output: str, quarantine: str, checkpoint: str,
@@ -99,40 +146,26 @@ def partition_window_counts_job(stream: DataFrame, output: str, quarantine: str,
                                 trigger: dict | None = None) -> None:
     """10-minute window counts with each partition's late records moved forward.
 
-    Two queries over one source: invalid payloads go to the quarantine
-    (file sink); valid records get their partition's greatest time so far
-    (keyed state) and their window counts are merged into the counts table
-    per micro-batch.
+    Invalid payloads go to the quarantine. A batch writes one row for each window
+    that it touches; ``latest_counts`` adds them up.
     """
-    decoded = _with_payload(stream)
-    bad = decoded.where(F.col("reason").isNotNull()).select("seq", "value", "reason")
-    q1 = (bad.writeStream.format("parquet").option("path", quarantine)
-          .option("checkpointLocation", f"{checkpoint}/quarantine").outputMode("append")
-          .trigger(**(trigger or {"availableNow": True})).start())
-    moved = monotonic_time_stream(decoded.where(F.col("p_ms").isNotNull()))
+    def step(batch: DataFrame, batch_id: int) -> None:
+        S.write_batch(_with_payload(batch).filter("reason IS NOT NULL").select("seq", "value", "reason"), quarantine, batch_id)
+        moved = _moved_times(batch, batch_id, f"{output}/state")
+        _window_log(batch.sparkSession, output).write(
+            moved.groupBy(window_start_of("assigned_ts", 600).alias("window_start")).agg(F.count(F.lit(1)).alias("count")), batch_id)
+
+    start_batches(stream, step, checkpoint, trigger)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        counts = (batch.groupBy(window_start_of("assigned_ts", 600).alias("window_start"))
-                       .agg(F.count(F.lit(1)).alias("count")))
-        prev = S.read_state(spark, output, batch_id, WINDOW_COUNT_SCHEMA)
-        merged = (prev.unionByName(counts).groupBy("window_start")
-                      .agg(F.sum("count").cast("long").alias("count")))
-        S.write_batch(merged, output, batch_id)
 
-    _run(moved.writeStream.foreachBatch(merge).option("checkpointLocation", f"{checkpoint}/counts"),
-         trigger)
-    q1.awaitTermination()
+def _window_log(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/windows", "window_start timestamp, count long", summed("window_start"))
 
 
 def latest_counts(spark: SparkSession, output: str) -> DataFrame:
     """The counts table after the last committed batch."""
-    batches = S.committed_batches(spark, output)
-    if not batches:
-        return spark.createDataFrame([], WINDOW_COUNT_SCHEMA)
-    t = spark.read.schema(WINDOW_COUNT_SCHEMA).parquet(f"{output}/batch={batches[-1]}")
-    return t.select("window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES"))
-                    .alias("window_end"), "count")
+    return _window_log(spark, output).read().select(
+        "window_start", (F.col("window_start") + F.expr("INTERVAL 10 MINUTES")).alias("window_end"), "count")
 
 
 def window_count_upsert_job(stream: DataFrame, table: str, checkpoint: str,
@@ -281,9 +314,13 @@ def close_sliding_sums(spark: SparkSession, output: str) -> DataFrame:
                         "amount_sum", "row_count")
 
 
-PANE_STATE_SCHEMA = StructType([
-    StructField("payer", StringType()), StructField("window_start", TimestampType()),
-    StructField("n", LongType()), StructField("amount_sum", LongType())])
+PANE_STATE = "payer string, window_start timestamp, n long, amount_sum long"
+
+
+def _pane_log(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, f"{output}/state", PANE_STATE, newest("payer", "window_start"))
+
+
 PANE_SCHEMA = StructType([
     StructField("payer", StringType()), StructField("window_start", TimestampType()),
     StructField("window_end", TimestampType()), StructField("pane", StringType()),
@@ -305,8 +342,8 @@ def count_fired_panes_job(stream: DataFrame, output: str, checkpoint: str, every
         assigned = (timed.withColumn("_w", F.window("ts", "3 seconds", "1 second"))
                          .select("seq", "payer", "amount", F.col("_w.start").alias("window_start"),
                                  F.col("_w.end").alias("window_end")))
-        prev = S.read_state(spark, f"{output}/state", batch_id, PANE_STATE_SCHEMA)
-        p = prev.select("payer", "window_start", F.col("n").alias("_n0"),
+        log = _pane_log(spark, output)
+        p = log.read(batch_id).select("payer", "window_start", F.col("n").alias("_n0"),
                         F.col("amount_sum").alias("_s0"))
         w = Window.partitionBy("payer", "window_start").orderBy("seq")
         upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -321,10 +358,7 @@ def count_fired_panes_job(stream: DataFrame, output: str, checkpoint: str, every
         now = (ranked.groupBy("payer", "window_start")
                      .agg(F.max("pane_index").alias("n"), F.max_by("amount_sum", "pane_index")
                           .alias("amount_sum")))
-        state = (prev.join(now.select("payer", "window_start"), ["payer", "window_start"], "left_anti")
-                     .unionByName(now.select("payer", "window_start", F.col("n").cast("long"),
-                                             F.col("amount_sum").cast("long"))))
-        S.write_batch(state, f"{output}/state", batch_id)
+        log.write(now.select("payer", "window_start", F.col("n").cast("long"), F.col("amount_sum").cast("long")), batch_id)
 
     _run(stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint), trigger)
 
@@ -332,10 +366,7 @@ def count_fired_panes_job(stream: DataFrame, output: str, checkpoint: str, every
 def close_count_panes(spark: SparkSession, output: str) -> DataFrame:
     """Early panes plus one final pane per window from the last state."""
     panes = S.read_batches(spark, f"{output}/panes", PANE_SCHEMA)
-    batches = S.committed_batches(spark, f"{output}/state")
-    if not batches:
-        return panes
-    st = spark.read.schema(PANE_STATE_SCHEMA).parquet(f"{output}/state/batch={batches[-1]}")
+    st = _pane_log(spark, output).read()
     finals = st.select("payer", "window_start",
                        (F.col("window_start") + F.expr("INTERVAL 3 SECONDS")).alias("window_end"),
                        F.lit("final").alias("pane"), F.col("n").alias("pane_index"), "amount_sum",
@@ -347,30 +378,26 @@ def close_count_panes(spark: SparkSession, output: str) -> DataFrame:
 
 def word_totals_job(lines: DataFrame, output: str, checkpoint: str,
                     trigger: dict | None = None) -> None:
-    """Running word totals: the streaming aggregate's changed rows (update mode)
-    are merged into the totals table after each batch, by word."""
+    """Running word totals: each batch writes the totals that it changed (update mode).
+
+    ``latest_totals`` reads each word's newest one."""
     counts = (lines.select(F.explode(word_tokens("value")).alias("word"))
                    .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = S.read_state(spark, output, batch_id, schema)
-        merged = (prev.join(batch.select("word"), "word", "left_anti")
-                      .unionByName(batch.select("word", F.col("n").cast("long"))))
-        S.write_batch(merged, output, batch_id)
+        _word_log(batch.sparkSession, output).write(batch.select("word", F.col("n").cast("long")), batch_id)
 
     _run(counts.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint), trigger)
 
 
+def _word_log(spark: SparkSession, output: str) -> ChangeLog:
+    return ChangeLog(spark, output, "word string, n long", newest("word"))
+
+
 def latest_totals(spark: SparkSession, output: str) -> DataFrame:
-    """The word totals table after the last committed batch."""
-    schema = StructType([StructField("word", StringType()), StructField("n", LongType())])
-    batches = S.committed_batches(spark, output)
-    if not batches:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{output}/batch={batches[-1]}")
+    """The word totals after the last committed batch."""
+    return _word_log(spark, output).read().drop("batch")
 
 
 def side_file_enrich_job(lines: DataFrame, prefix: str, output: str, checkpoint: str,

@@ -1,95 +1,14 @@
-"""Keyed stateful stream operators built on ``applyInPandasWithState``.
+"""Live silence alerts from timers, built on ``applyInPandasWithState``.
 
-Each group's rows may arrive in several pandas chunks and in any order
-within a micro-batch, so every function first gathers and sorts the
-group's rows by the arrival order; the state keeps one number per key
-(never raw rows). The functions are built as closures so they travel to
-the Python workers by value.
+The state keeps a few numbers per server, never raw rows. The function is a closure,
+so it travels to the Python workers by value.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import (LongType, StringType, StructField, StructType, TimestampType,
-                               IntegerType)
-
-ACCEPTED_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("server_id", StringType()),
-    StructField("ts", TimestampType()), StructField("arrival_ts", TimestampType())])
-MAX_STATE = StructType([StructField("max_ms", LongType())])
-
-
-def _make_accept():
-    # A closure, so it is shipped by value: workers need not import this package.
-    import pandas as pd
-
-    def accept_group(key, chunks, state):
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows[rows["ts_ms"].notna()].sort_values(["arrival_ts", "seq"], kind="stable")
-        best = state.get[0] if state.exists else None
-        keep = []
-        for ms in rows["ts_ms"].astype("int64").tolist():
-            ok = best is None or ms > best
-            keep.append(ok)
-            if ok:
-                best = ms
-        if best is not None:
-            state.update((int(best),))
-        out = rows[keep]
-        yield pd.DataFrame({
-            "seq": out["seq"].astype("int64"), "server_id": out["server_id"],
-            "ts": pd.to_datetime(out["ts_ms"].astype("int64"), unit="ms"),
-            "arrival_ts": out["arrival_ts"]})
-
-    return accept_group
-
-
-def accept_heartbeats_stream(heartbeats: DataFrame) -> DataFrame:
-    """Accepted heartbeats of a heartbeat stream, state kept per server."""
-    return (heartbeats.where("ts_ms IS NOT NULL")
-            .select("seq", "server_id", "ts_ms", "arrival_ts")
-            .groupBy("server_id")
-            .applyInPandasWithState(_make_accept(), ACCEPTED_SCHEMA, MAX_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
-
-MONOTONIC_SCHEMA = StructType([
-    StructField("seq", LongType()), StructField("topic", StringType()),
-    StructField("partition", IntegerType()), StructField("event_ts", TimestampType()),
-    StructField("assigned_ts", TimestampType())])
-
-
-def _make_monotonic():
-    import pandas as pd
-
-    def monotonic_group(key, chunks, state):
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values("seq", kind="stable")
-        ms = rows["p_ms"].astype("int64")
-        running = ms.cummax()
-        if state.exists:
-            running = running.clip(lower=state.get[0])
-        if len(running):
-            state.update((int(running.iloc[-1]),))
-        yield pd.DataFrame({
-            "seq": rows["seq"].astype("int64"), "topic": rows["topic"],
-            "partition": rows["partition"].astype("int32"),
-            "event_ts": pd.to_datetime(ms, unit="ms"),
-            "assigned_ts": pd.to_datetime(running, unit="ms")})
-
-    return monotonic_group
-
-
-def monotonic_time_stream(valid: DataFrame) -> DataFrame:
-    """Per (topic, partition): the greatest payload time so far, on a stream.
-
-    ``valid`` carries seq, topic, partition and p_ms (payload time in ms).
-    """
-    return (valid.select("seq", "topic", "partition", "p_ms")
-            .groupBy("topic", "partition")
-            .applyInPandasWithState(_make_monotonic(), MONOTONIC_SCHEMA, MAX_STATE, "append",
-                                    GroupStateTimeout.NoTimeout))
-
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 ALERT_SCHEMA = StructType([
     StructField("server_id", StringType()), StructField("alert_ts", TimestampType()),
@@ -130,15 +49,13 @@ def silence_monitor_stream(heartbeats: DataFrame, timeout_ms: int = 5000) -> Dat
                                 "alert_no": [alerts],
                                 "message": [message.format(clock(now), server, clock(last))]})
             return
-        rows = pd.concat(list(chunks), ignore_index=True)
-        rows = rows[rows["ts_ms"].notna()].sort_values(["arrival_ts", "seq"], kind="stable")
-        best = state.get[0] if state.exists else None
-        accepted = False
-        for ms in rows["ts_ms"].astype("int64").tolist():
-            if best is None or ms > best:
-                best, accepted = ms, True
+        best, accepted = state.get[0] if state.exists else None, False
+        for chunk in chunks:  # only the newest time matters, so a busy server's rows are never gathered
+            newest = chunk["ts_ms"].max()
+            if pd.notna(newest) and (best is None or newest > best):
+                best, accepted = int(newest), True
         if accepted:
-            state.update((int(best), 0, state.getCurrentProcessingTimeMs() + timeout_ms))
+            state.update((best, 0, state.getCurrentProcessingTimeMs() + timeout_ms))
         if state.exists:
             state.setTimeoutDuration(max(1, state.get[2] - state.getCurrentProcessingTimeMs()))
         yield pd.DataFrame(columns=columns)

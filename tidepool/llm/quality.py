@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,6 +73,42 @@ def repeated_host_lines(lines: DataFrame, min_documents: int, min_share: float)
             .filter(F.col("documents") >= min_share * F.col("all_documents")).select("host", "line"))
 
 
+def _host_lines(docs: DataFrame, min_documents: int, min_share: float) -> DataFrame:
+    """Where each text holds lines of its host: doc_id, version, positions and their words.
+
+    ``docs`` has doc_id, text, version and host. Repeated rows give one row.
+    """
+    normal = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, F.lit(SPACE)))
+    keyed = docs.select("doc_id", "version", "host", normal.alias("lines"))
+    content = F.xxhash64(F.filter("lines", lambda x: x != ""))
+    lines = stage(keyed.select("doc_id", "version", "host", content.alias("content"), F.posexplode("lines").alias("at", "value"))
+                  .filter("value != ''")
+                  .select("doc_id", "version", "host", "content", "at", F.xxhash64("value").alias("line"),
+                          F.regexp_count("value", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")), "host-lines")
+    return (lines.join(repeated_host_lines(lines, min_documents, min_share), ["host", "line"])
+            .groupBy("doc_id", "version", "at").agg(F.max("words").alias("words"))
+            .groupBy("doc_id", "version").agg(F.collect_list("at").alias("host_lines"), F.sum("words").alias("host_words")))
+
+
+def _with_versions(docs: DataFrame, host_col: str, id_col: str, text_col: str) -> DataFrame:
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    return docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("version"),
+                       F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
+
+
+def _same_text(left: DataFrame, right: DataFrame) -> Column:
+    return left["doc_id"].eqNullSafe(right["doc_id"]) & (left["version"] == right["version"])
+
+
+def without_host_lines(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id", text_col: str = "text",
+                       min_documents: int = 10, min_share: float = 0.002) -> DataFrame:
+    """doc_id and text of every row, without the lines that its host repeats everywhere."""
+    own = _with_versions(docs, host_col, id_col, text_col)
+    found = _host_lines(own, min_documents, min_share)
+    left = F.filter(F.split("text", "\n"), lambda _, at: ~F.coalesce(F.array_contains("host_lines", at), F.lit(False)))
+    return own.join(found, _same_text(own, found), "left").select(own["doc_id"], F.array_join(left, "\n").alias("text"))
+
+
 def quality_verdicts(docs: DataFrame, host_col: str = "source", id_col: str = "doc_id",
                      text_col: str = "text", min_documents: int = 10, min_share: float = 0.002,
                      min_left: float = 0.3) -> DataFrame:
@@ -88,31 +124,19 @@ def quality_verdicts(docs: DataFrame, host_col: str = "source", id_col: str = "d
     A null text has no words. Documents without a host form a host of their own.
     Other columns of ``docs`` are ignored.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    own = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"),
-                      F.xxhash64(text).alias("version"),
-                      F.coalesce(F.col(host_col).cast("string"), F.lit("")).alias("host"))
+    own = _with_versions(docs, host_col, id_col, text_col)
     with_word = F.filter(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
     counts = stage(own.withColumn("lines", with_word).select(
         "doc_id", "version", _word_counts("text").alias("words"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
     ).select("doc_id", "version", "words.*", "n_dup_lines"), "counts")
 
-    normal = F.transform(F.split(F.lower("text"), "\n"), lambda x: F.btrim(x, F.lit(SPACE)))
-    keyed = own.select("doc_id", "version", "host", F.filter(normal, lambda x: x != "").alias("lines"))
-    lines = stage(keyed.select("doc_id", "version", "host", F.xxhash64("lines").alias("content"),
-                               F.explode("lines").alias("value"))
-                  .select("doc_id", "version", "host", "content", F.xxhash64("value").alias("line"),
-                          F.regexp_count("value", F.lit(r"[^\x20\x09-\x0D]+")).alias("words")), "host-lines")
-    taken = (lines.join(repeated_host_lines(lines, min_documents, min_share), ["host", "line"])
-             .groupBy(F.col("doc_id").alias("id"), F.col("version").alias("v"))
-             .agg(F.sum("words").alias("host_words")))
-
+    taken = _host_lines(own, min_documents, min_share)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     host_words = F.least(F.coalesce("host_words", F.lit(0)), F.col("n_words"))
     rich = F.col("n_words") - host_words >= min_left * F.col("n_words")
-    return (counts.join(taken, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("version") == F.col("v")), "left")
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+    return (counts.join(taken, _same_text(counts, taken), "left")
+            .select(counts["doc_id"], "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                     failed.alias("base_failed"), (~failed & rich).alias("kept"),
                     host_words.alias("n_host_words")))
 

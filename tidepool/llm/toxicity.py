@@ -11,10 +11,10 @@ gives the score.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ REPORTING = {"said", "says", "wrote", "writes", "quoted", "quote", "called", "re
 STEM_LENGTHS = (4, 5, 6)
 WINDOW = 6
 FEATURES = 4
-_CACHED_WORDS = 1_000_000
+_CACHED_LETTERS = 2_000_000  # in the words whose verdicts a task remembers
 _HELD_TERMS = 200_000  # terms that a task gathers before it passes their counts on
 
 
@@ -49,7 +49,7 @@ class FuzzyLexicon:
         self.stems: set[int] = set()
         for term in terms:
             node = 0
-            for letter in term.rstrip("*"):
+            for letter in term.removesuffix("*"):
                 node = self.children[node].setdefault(letter, len(self.children))
                 if node == len(self.children):
                     self.children.append({})
@@ -133,15 +133,18 @@ class _Reader:
     def __init__(self, terms: list[str]):
         self.lexicon = FuzzyLexicon(terms)
         self.known: dict[str, int | None] = {}
+        self.letters = 0
 
     def features(self, text: str | None) -> list[float]:
         """Logs of 1 + hits: abuse and quotation, each for exact and misspelled terms."""
         words = _words(text or "")
         known = self.known
-        if len(known) > _CACHED_WORDS:
+        if self.letters > _CACHED_LETTERS:
             known.clear()
+            self.letters = 0
         for word in set(words).difference(known):
             known[word] = self.lexicon.match(word.strip(EDGES))
+            self.letters += len(word)
         counts = [0] * FEATURES
         for at, edits in enumerate(map(known.__getitem__, words)):
             if edits is not None:
@@ -164,27 +167,27 @@ def _feature_rows(docs: DataFrame, terms: list[str], extra: str) -> DataFrame:
 
 
 def _term_contexts(docs: DataFrame) -> DataFrame:
-    """(term, family, before) of the words and word beginnings in ``docs``.
+    """(term, version, before) of the words and word beginnings in ``docs``.
 
-    Documents with one longest line are versions of one text: a family.
+    Texts with the same words are one version.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text in batch["text"].to_pylist():
                 words = [w.strip(EDGES) for w in _words(text or "")]
-                family = zlib.crc32(max((text or "").split("\n"), key=len).encode("utf-8", "replace"))
+                version = int.from_bytes(blake2b(" ".join(words).encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
                 found = {(t, b) for b, w in zip(["", *words], words, strict=False) for t in _terms(w)}
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([t for t, _ in found], pa.string()), pa.array([family] * len(found), pa.int64()),
-                     pa.array([b for _, b in found], pa.string())], ["term", "family", "before"])
+                    [pa.array([t for t, _ in found], pa.string()), pa.array([version] * len(found), pa.int64()),
+                     pa.array([b for _, b in found], pa.string())], ["term", "version", "before"])
 
-    return docs.select("text").mapInArrow(read, "term string, family long, before string")
+    return docs.select("text").mapInArrow(read, "term string, version long, before string")
 
 
 def _terms(word: str) -> list[str]:
-    if not STEM_LENGTHS[0] <= len(word) <= 40 or not word.isalpha():
+    if not word:
         return []
-    return [word, *[word[:n] + "*" for n in STEM_LENGTHS if len(word) > n]]
+    return [word, *[word[:n] + "*" for n in STEM_LENGTHS if len(word) > n and word.isalpha()]]
 
 
 def _documents_with_terms(docs: DataFrame) -> DataFrame:
@@ -244,7 +247,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 50_000, min_ratio:
     vocabulary = contexts.agg(F.approx_count_distinct("term")).first()[0]
     by_chance = 0.75 * math.log(vocabulary + 2) / math.log((toxic + clean) / toxic)
     support = (contexts.groupBy("term")
-               .agg(F.least(F.countDistinct("family"), F.countDistinct("before")).alias("n"))
+               .agg(F.least(F.countDistinct("version"), F.countDistinct("before")).alias("n"))
                .filter(F.col("n") >= max(3.0, by_chance)))
     others = F.coalesce("others", F.lit(0))
     good = {r.term for r in support.join(_documents_with_terms(rows.filter("toxic = 0")), "term", "left")

@@ -253,7 +253,7 @@ def test_empty_tables(spark, empty):
     assert packing.pack_documents(empty, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).isEmpty()
 
 
-def test_targets_are_marked_alike_with_and_without_a_broadcast(spark, monkeypatch):
+def test_targets_are_marked_alike_with_and_without_a_broadcast(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (None, "d")], "doc_id long, text string")
     targets = spark.createDataFrame([(2,), (2,), (7,), (None,)], "doc_id long")
 
@@ -261,5 +261,11 @@ def test_targets_are_marked_alike_with_and_without_a_broadcast(spark, monkeypatc
         return sorted((r.text, r.is_target) for r in language_model.mark_targets(docs, targets).collect())
 
     sent = marked()
-    monkeypatch.setattr(language_model, "_BROADCAST_IDS", 0)
-    assert sent == marked() == [("a", None), ("b", True), ("c", True), ("d", None)]
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        moved = marked()
+    finally:
+        spark.conf.set(limit, before)
+    assert sent == moved == [("a", None), ("b", True), ("c", True), ("d", None)]

@@ -69,7 +69,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("fn,sql", CASES, ids=[f.__name__ for f, _ in CASES])
 def test_matches_reference_sql(spark, sf001, con, fn, sql):
-    assert_same(fn(spark, sf001), con, sql) > 0 or fn.__name__ == "retired_server_heartbeats"
+    assert assert_same(fn(spark, sf001), con, sql) > 0 or fn.__name__ == "retired_server_heartbeats"
 
 
 @pytest.mark.parametrize("fn,sql", [

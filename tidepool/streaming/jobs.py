@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, IntegerType, LongType, StringType, StructField,
+from pyspark.sql.types import (IntegerType, LongType, StringType, StructField,
                                StructType, TimestampType)
 
 from tidepool.functions.payload import payload_problem, payload_time_ms

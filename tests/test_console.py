@@ -17,4 +17,5 @@ def test_every_line_is_printed():
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     done = subprocess.run([sys.executable, "-c", SCRIPT], capture_output=True, text=True, timeout=120, check=True,
                           env=os.environ | {"PYTHONPATH": root})
-    assert sorted(line for line in done.stdout.splitlines() if line.startswith("line ")) == [f"line {i}" for i in range(5)]
+    printed = (done.stdout + done.stderr).splitlines()  # Spark sends what workers print to the executor's error log
+    assert sorted(line for line in printed if line.startswith("line ")) == [f"line {i}" for i in range(5)]

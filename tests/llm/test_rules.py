@@ -2,7 +2,7 @@
 
 import random
 
-from tidepool.llm import quality, toxicity
+from tidepool.llm import mixing, quality, toxicity
 
 NOTICE = "All pages of this host carry the same long notice about cookies, terms of use, opening hours and contact data"
 
@@ -39,3 +39,17 @@ def test_toxic_texts_below_a_common_notice(spark):
     assert all(any(word == term or (term.endswith("*") and word.startswith(term[:-1])) for term in model.terms) for word in insults)
     wrong = [r.doc_id for r in toxicity.toxicity_scores(docs, model).collect() if (r.score >= 0.5) != (r.doc_id % 10 == 0)]
     assert not wrong
+
+
+def test_mixing_draws_every_source_at_least_once(spark):
+    # Made-up rows: one large source beside many small ones, a null source and a text without words.
+    rows = [(i, "a b c d " * 5, "en", "big", i) for i in range(400)]
+    rows += [(1000 + i, "a b c", "en" if i % 2 else "fr", f"small{i}", i) for i in range(120)]
+    rows += [(3000 + i, "a b c", "en", "tiny", i) for i in range(10)]
+    rows += [(2000, "x y", None, None, 0), (2001, "", "en", "big", 0), (2002, None, "de", "none", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, mix_last long")
+    drawn = mixing.mix_sources(docs)
+    assert drawn.columns == [*docs.columns, "mix_domain", "mix_epoch", "mix_tokens"]
+    times = {r.doc_id: r["count"] for r in drawn.groupBy("doc_id").count().collect()}
+    assert set(times) == {r[0] for r in rows}
+    assert times[3000] > times[0] == 1 and max(times.values()) <= 4

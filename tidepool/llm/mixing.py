@@ -30,6 +30,31 @@ def _weight(level: str, weights: Mapping[str, Mapping[str, float]], flatten: flo
     return F.coalesce(F.element_at(table, F.col(level)), F.lit(1.0))
 
 
+def _nodes(leaves: DataFrame, depth: int, weights: Mapping[str, Mapping[str, float]],
+           flatten: float, max_epochs: int) -> DataFrame:
+    """The tree's nodes at one depth with their tokens, capacity and weight."""
+    return (leaves.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").alias("tokens"))
+            .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
+            .withColumn("weight", F.greatest(_weight(LEVELS[depth - 1], weights, flatten), F.lit(1e-12))))
+
+
+def whole_budget(leaves: DataFrame, weights: Mapping[str, Mapping[str, float]],
+                 flatten: float, max_epochs: int) -> float:
+    """The smallest budget with which every leaf is drawn at least once.
+
+    From the leaves up, a node needs the rate of its most demanding child; the
+    others then get what that rate gives them.
+    """
+    needs = leaves.select(*LEVELS, F.col("tokens").cast("double").alias("need"))
+    for depth in range(len(LEVELS), 0, -1):
+        parent, path = LEVELS[:depth - 1], LEVELS[:depth]
+        nodes = _nodes(leaves, depth, weights, flatten, max_epochs).join(needs, path)
+        rate = F.max(F.col("need") / F.col("weight")).over(Window.partitionBy(*parent))
+        given = F.greatest("need", F.least("capacity", rate * F.col("weight")))
+        needs = nodes.withColumn("given", given).groupBy(*parent).agg(F.sum("given").alias("need"))
+    return needs.first()[0] or 0.0
+
+
 def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping[str, float]],
                  flatten: float, max_epochs: int) -> DataFrame:
     """(domain, lang, source, tokens, budget) for ``leaves`` with their tokens.
@@ -41,9 +66,7 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
     given = None
     for depth, level in enumerate(LEVELS, start=1):
         parent, path = LEVELS[:depth - 1], LEVELS[:depth]
-        nodes = (leaves.groupBy(*path).agg(F.sum("tokens").alias("tokens"))
-                 .withColumn("capacity", F.col("tokens") * F.lit(float(max_epochs)))
-                 .withColumn("weight", F.greatest(_weight(level, weights, flatten), F.lit(1e-12))))
+        nodes = _nodes(leaves, depth, weights, flatten, max_epochs)
         nodes = nodes.join(given, parent) if parent else nodes.withColumn("budget", F.lit(float(budget)))
         siblings = Window.partitionBy(*parent)
         before = siblings.orderBy(F.col("capacity") / F.col("weight"), level).rowsBetween(
@@ -59,15 +82,16 @@ def leaf_budgets(leaves: DataFrame, budget: float, weights: Mapping[str, Mapping
 
 
 def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | None = None,
-                budget: float = 1.5, max_epochs: int = 4, flatten: float = 0.85,
+                budget: float | None = None, max_epochs: int = 4, flatten: float = 0.85,
                 seed: int = 1, domain: Column | None = None) -> DataFrame:
     """Draw documents so that sources reach their target weights.
 
     ``weights`` holds target weights by level ("domain", "lang", "source") and
     name; names missing there weigh 1, and a level without weights goes by
     tokens to the power ``flatten``, which lifts small sources. ``budget`` is the
-    number of words to draw, as a multiple of the words in ``docs``. ``domain`` is a
-    column over ``docs``; by default the letters that begin the source's name.
+    number of words to draw, as a multiple of the words in ``docs``; without it, as many
+    as it takes to draw every document at least once. ``domain`` is a column over
+    ``docs``; by default the letters that begin the source's name.
 
     Returns the drawn rows of ``docs`` with mix_domain, mix_epoch and mix_tokens
     (columns of ``docs`` with these names are replaced). A leaf takes its
@@ -78,16 +102,18 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | No
     source = F.coalesce(F.col("source").cast("string"), F.lit(""))
     names = {"domain": domain if domain is not None else F.regexp_extract(source, "^[^0-9]*", 0),
              "lang": F.coalesce(F.col("lang").cast("string"), F.lit("")), "source": source}
-    kept = [c for c in docs.columns if not c.startswith("mix_")]
+    kept = [c for c in docs.columns if c not in ("mix_domain", "mix_epoch", "mix_tokens")]
     rows = docs.select(
-        *[F.col(f"`{c}`") for c in kept],
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"), "doc_id",
         *[F.coalesce(names[level], F.lit("")).alias(f"mix_{level}") for level in LEVELS],
         word_count(F.col("text")).alias("mix_tokens"))
     narrow = stage(rows.select("doc_id", *[F.col(f"mix_{level}").alias(level) for level in LEVELS],
                                F.col("mix_tokens").alias("tokens")), "sizes")
-    leaves = narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"))
-    total, count = narrow.agg(F.sum("tokens"), F.count(F.lit(1))).first()
-    shares = leaf_budgets(leaves, budget * (total or 0), weights or {}, flatten, max_epochs)
+    leaves = stage(narrow.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens"), F.count(F.lit(1)).alias("documents")), "leaves")
+    total, count = leaves.agg(F.sum("tokens"), F.coalesce(F.sum("documents"), F.lit(0))).first()
+    tree = weights or {}, flatten, max_epochs
+    words = whole_budget(leaves, *tree) if budget is None else budget * (total or 0)
+    shares = leaf_budgets(leaves, words, *tree)
     whole = F.floor(F.col("budget") / F.greatest("tokens", F.lit(1)) + F.lit(1e-9))
     shares = stage(shares.select(
         *LEVELS, whole.alias("epochs"), (F.col("budget") - whole * F.col("tokens")).alias("rest")), "budgets")
@@ -110,7 +136,7 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, Mapping[str, float]] | No
     return (rows.join(plan, [f"mix_{level}" for level in LEVELS])
             .withColumn("mix_times", F.col("mix_epochs") + begun).filter("mix_times > 0")
             .withColumn("mix_epoch", F.explode(F.sequence(F.lit(1), F.col("mix_times"))))
-            .select(*[F.col(f"`{c}`") for c in kept], "mix_domain", "mix_epoch", "mix_tokens"))
+            .select(*[F.col(f"row.`{c}`") for c in kept], "mix_domain", "mix_epoch", "mix_tokens"))
 
 
 def mixed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,8 @@ from tidepool.llm.common import read_table, stage
 from tidepool.llm.words import find_words, text_blocks
 
 PIECES_PER_GROUP = 20_000
-_CACHED_WORDS = 1_000_000
+_CACHED_WORDS = 400_000
+_PORTION = 2_000  # words encoded at a time; the encoder's own records are a hundred times larger than the ids
 
 
 @dataclass(frozen=True)
@@ -54,9 +54,10 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        codes = [code.ids for code in self.encoder.encode_batch_fast(texts, add_special_tokens=False)]
+        codes = [np.array(code.ids, np.uint32) for at in range(0, len(texts), _PORTION)
+                 for code in self.encoder.encode_batch_fast(texts[at:at + _PORTION], add_special_tokens=False)]
         sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        new = np.fromiter(chain.from_iterable(codes), np.uint32, int(sizes.sum()))
+        new = np.concatenate(codes)
         begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
         words = np.concatenate([self.words, hashes])
         order = np.argsort(words, kind="stable")

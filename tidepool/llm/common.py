@@ -15,7 +15,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
+# Python tasks get texts in portions of this size. Spark's default allows 10,000 rows
+# at a time, of any length, which both the JVM and the worker would hold several times over.
+ARROW_BYTES = 4 << 20
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """A table of the corpus; also limits the size of the session's Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
     return spark.read.parquet(f"{base}/{name}.parquet")
 
 

@@ -30,8 +30,8 @@ REPORTING = {"said", "says", "wrote", "writes", "quoted", "quote", "called", "re
 STEM_LENGTHS = (4, 5, 6)
 WINDOW = 6
 FEATURES = 4
-_CACHED_LETTERS = 2_000_000  # in the words whose verdicts a task remembers
-_HELD_TERMS = 200_000  # terms that a task gathers before it passes their counts on
+_CACHED_LETTERS = 1_000_000  # in the words whose verdicts a task remembers
+_HELD_TERMS = 100_000  # terms that a task gathers before it passes their counts on
 
 
 class FuzzyLexicon:

@@ -49,18 +49,21 @@ def _grown(size: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers(_BASE, size), _powers(_INVERSE, size)  # one word longer than a block
 
 
-def text_blocks(texts: pa.Array, max_rows: int = 2000, max_bytes: int = 1 << 22) -> Iterator[tuple[int, int]]:
+def text_blocks(texts: pa.Array, max_rows: int = 2000, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int]]:
     """First row and number of rows of the runs in which a task takes ``texts``.
 
     A run has at most ``max_rows`` texts and ``max_bytes``, or one longer text
-    more, so that the arrays built for it stay small beside Spark's own memory.
+    more, so that the arrays built for it stay small beside Spark's own memory. Memory
+    of earlier runs goes back to the system, as a worker outlives its tasks.
     """
     if not len(texts):
         return
     size = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
     run = np.cumsum(size, dtype=np.int64) // max_bytes + np.arange(len(size)) // max_rows
     cuts = np.flatnonzero(np.diff(run, prepend=run[0] - 1, append=run[-1] + 1)).tolist()
-    yield from ((a, b - a) for a, b in zip(cuts[:-1], cuts[1:], strict=True))
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        yield a, b - a
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass

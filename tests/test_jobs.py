@@ -10,7 +10,7 @@ from tidepool import jobs
 @pytest.mark.parametrize("job, table", [
     ("topic-window-report", "report"), ("topic-running-count", ""), ("partition-quota", "taken"),
     ("timed-chunks", ""), ("topic-compaction", "records"), ("transfer-table", "transfers"),
-    ("transfer-load", "typed"), ("transfer-audit", "table"), ("account-balances", ""),
+    ("transfer-load", "typed"), ("transfer-audit", "table"), ("account-balances", ""), ("topic-replay", ""), ("forwarded-money", ""),
     ("silence-monitor", "alerts"), ("zone-outages", ""), ("doubling-word-count", ""), ("side-file-enrich", ""),
 ])
 def test_second_run_leaves_the_same_table(spark, data_dir, tmp_path, job, table):

@@ -25,6 +25,9 @@ CASES = [
     (topic.partition_payload_lag, topic.PARTITION_PAYLOAD_LAG_SQL),
     (topic.topic_compaction, topic.TOPIC_COMPACTION_SQL),
     (topic.topic_transfer_table, topic.TOPIC_TRANSFER_TABLE_SQL),
+    (topic.topic_replay_from_time, topic.TOPIC_REPLAY_FROM_TIME_SQL),
+    (transfer.payer_burst_alert, transfer.PAYER_BURST_ALERT_SQL),
+    (transfer.forwarded_money, transfer.FORWARDED_MONEY_SQL),
     (transfer.account_balance_history, transfer.ACCOUNT_BALANCE_HISTORY_SQL),
     (heartbeat.zone_outage_timeline, heartbeat.ZONE_OUTAGE_TIMELINE_SQL),
     (transfer.transfer_payer_daily_totals, transfer.TRANSFER_PAYER_DAILY_TOTALS_SQL),

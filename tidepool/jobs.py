@@ -95,6 +95,24 @@ def _balances(spark, a):
     account_balance_history(spark, a.input, output=a.output)
 
 
+def _bursts(spark, a):
+    from tidepool.plans.transfer import payer_burst_alert
+
+    payer_burst_alert(spark, a.input, output=a.output)
+
+
+def _forwarded(spark, a):
+    from tidepool.plans.transfer import forwarded_money
+
+    forwarded_money(spark, a.input, output=a.output)
+
+
+def _replay(spark, a):
+    from tidepool.plans.topic import topic_replay_from_time
+
+    topic_replay_from_time(spark, a.input, output=a.output, since=a.since)
+
+
 def _zone_outages(spark, a):
     from tidepool.plans.heartbeat import zone_outage_timeline
 
@@ -174,6 +192,9 @@ JOBS = {
     "topic-compaction": _compaction,
     "transfer-table": _transfer_table,
     "account-balances": _balances,
+    "payer-bursts": _bursts,
+    "forwarded-money": _forwarded,
+    "topic-replay": _replay,
     "zone-outages": _zone_outages,
     "landing-lines": _watch,
     "durable-word-count": _durable_words,
@@ -189,6 +210,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> No
     p.add_argument("--output", required=True)
     p.add_argument("--print", action="store_true", help="print each result line from the tasks")
     p.add_argument("--cap", type=int, default=3000)
+    p.add_argument("--since", default="2026-03-05 00:00:00", help="UTC time from which a topic is replayed")
     p.add_argument("--interval", type=float, default=1.0)
     p.add_argument("--scans", type=int, default=0, help="directory scans before stopping; 0 = forever")
     p.add_argument("--once", action="store_true", help="process what is there now, then stop")

@@ -449,3 +449,27 @@ def topic_transfer_table(spark: SparkSession, base: str, output: str | None = No
     (typed.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("day").parquet(f"{out}/transfers"))
     return spark.read.schema(typed.schema).parquet(f"{out}/transfers").drop("day")
+
+
+TOPIC_REPLAY_FROM_TIME_SQL = """
+WITH s AS (SELECT topic, "partition", min("offset") AS start_offset FROM topic_log
+           WHERE timestamp >= TIMESTAMPTZ '2026-03-05 00:00:00+00' GROUP BY ALL)
+SELECT topic, "partition", "offset", key, value, timestamp AT TIME ZONE 'UTC' AS timestamp, start_offset
+FROM topic_log JOIN s USING (topic, "partition") WHERE "offset" >= start_offset
+"""
+
+
+def topic_replay_from_time(spark: SparkSession, base: str, output: str | None = None,
+                           since: str = "2026-03-05 00:00:00") -> DataFrame:
+    """Every record from the first offset on whose timestamp reaches ``since`` (UTC), by partition.
+
+    Lets consumers process again what came after a point in time. Partitions without
+    such a record are left out; a second run replaces what the first one wrote.
+    """
+    out = output or scratch_path(spark, "replay")
+    log = _topic(spark, base).select("topic", "partition", "offset", "key", "value", "timestamp")
+    starts = (log.filter(F.col("timestamp") >= F.lit(since).cast("timestamp"))
+              .groupBy("topic", "partition").agg(F.min("offset").alias("start_offset")))
+    (log.join(starts, ["topic", "partition"]).filter(F.col("offset") >= F.col("start_offset"))
+     .write.mode("overwrite").parquet(out))
+    return spark.read.parquet(out)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import transfers as X
 from tidepool.operators import windows as W
+from tidepool.operators.flows import forwarded_payments, payment_bursts
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
@@ -301,3 +302,47 @@ def account_balance_history(spark: SparkSession, base: str, output: str | None =
     so_far = Window.partitionBy("account").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     days.withColumn("balance", F.sum(F.col("received") - F.col("paid")).over(so_far)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
+
+
+_FIRST_DELIVERIES_SQL = f"SELECT * FROM ({TIMED_TRANSFERS_SQL}) QUALIFY row_number() OVER (PARTITION BY txn_id ORDER BY seq) = 1"
+
+
+def _first_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Transfers with a valid time; of those delivered again only the first."""
+    columns = F.struct("seq", "payer", "payee", "ts", "amount")
+    return _timed(spark, base).groupBy("txn_id").agg(F.min_by(columns, "seq").alias("t")).select("t.*")
+
+
+PAYER_BURST_ALERT_SQL = f"""
+WITH d AS ({_FIRST_DELIVERIES_SQL}),
+w AS (SELECT payer, date_trunc('second', ts) - to_seconds(k) AS start, count(*) AS n
+      FROM d, range(3) r(k) GROUP BY ALL HAVING count(*) >= 5),
+m AS (SELECT *, start - lag(start) OVER o < INTERVAL 3 SECOND AS joins FROM w WINDOW o AS (PARTITION BY payer ORDER BY start)),
+g AS (SELECT *, count(*) FILTER (joins IS NOT TRUE) OVER (PARTITION BY payer ORDER BY start) AS alert FROM m),
+a AS (SELECT payer, min(start) AS alert_start, max(start) + INTERVAL 3 SECOND AS alert_end, max(n) AS peak
+      FROM g GROUP BY payer, alert)
+SELECT a.payer, alert_start, alert_end, count(*) AS transfers, sum(amount)::BIGINT AS amount_sum, peak
+FROM a JOIN d ON d.payer IS NOT DISTINCT FROM a.payer AND ts >= alert_start AND ts < alert_end GROUP BY ALL
+"""
+
+
+def payer_burst_alert(spark: SparkSession, base: str, output: str | None = None, at_least: int = 5) -> DataFrame:
+    """Alerts for payers with many transfers within 3 seconds, a sign of a misused account."""
+    out = output or scratch_path(spark, "bursts")
+    payment_bursts(_first_deliveries(spark, base), at_least).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+FORWARDED_MONEY_SQL = f"""
+WITH d AS ({_FIRST_DELIVERIES_SQL})
+SELECT x.seq, x.payee AS account, x.ts AS received_ts, x.amount AS received, sum(y.amount)::BIGINT AS forwarded,
+       count(*) AS payments, min(y.ts) AS first_payment_ts
+FROM d x JOIN d y ON y.payer = x.payee AND y.ts > x.ts AND y.ts <= x.ts + INTERVAL 10 MINUTE GROUP BY ALL
+"""
+
+
+def forwarded_money(spark: SparkSession, base: str, output: str | None = None, minutes: int = 10) -> DataFrame:
+    """Transfers whose payee pays money on within minutes, to find accounts that only pass it through."""
+    out = output or scratch_path(spark, "forwarded")
+    forwarded_payments(_first_deliveries(spark, base), minutes).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)

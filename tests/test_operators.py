@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tidepool.operators import ordering
 from tidepool.operators.ordering import running_count, running_max, runs, scan, with_seq_bucket
 from tidepool.operators import heartbeats as H
 from tidepool.operators import windows as W
@@ -121,3 +122,16 @@ def test_session_snapshots_trace(spark):
     assert got == [(10.0, "snapshot", 3, 2), (20.0, "snapshot", 3, 2), (30.0, "snapshot", 7, 3),
                    (40.0, "snapshot", 7, 3), (50.0, "snapshot", 7, 3), (54.999, "final", 7, 3),
                    (110.0, "snapshot", 8, 1), (120.0, "snapshot", 8, 1), (129.999, "final", 8, 1)]
+
+
+def _payments(spark):
+    rows = [(i, f"p{i % 40}", f"p{i * 7 % 41}", dt.datetime.fromtimestamp(i * 3 % 997, UTC), i % 11) for i in range(2000)]
+    return spark.createDataFrame(rows, "seq long, payer string, payee string, ts timestamp, amount long")
+
+
+def test_session_snapshots_keep_tasks_small(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    df = _payments(spark)
+    spread = W.session_snapshots(W.sessions(df, rows=2000), rows=2000)
+    assert spread.rdd.getNumPartitions() == 20  # small partitions are not merged again
+    assert sorted(spread.collect()) == sorted(W.session_snapshots(W.sessions(df)).collect())

@@ -18,9 +18,10 @@ for a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.ordering import BUCKET, running_max, spread, with_time_bucket
 
 
 def _one_ms():
@@ -122,67 +123,49 @@ def count_fired_panes(assigned: DataFrame, key: str = "payer", every: int = 2) -
     return early.unionByName(final)
 
 
-def tick_sums(rows: DataFrame, group_cols: list[str], interval_s: int = 10) -> DataFrame:
+def tick_sums(df: DataFrame, group_cols: list[str], interval_s: int = 10, rows: int | None = None) -> DataFrame:
     """Rows of each group summed by the first interval tick after them."""
     step = interval_s * 1_000_000
     us = F.unix_micros("ts")
     first_tick = F.timestamp_micros(us - F.pmod(us, F.lit(step)) + F.lit(step))
-    return (rows.withColumn("tick", first_tick).groupBy(*group_cols, "tick")
-                .agg(F.sum("amount").alias("_a"), F.count(F.lit(1)).alias("_n"),
-                     F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+    return (spread(df.withColumn("tick", first_tick), rows, *group_cols, "tick").groupBy(*group_cols, "tick")
+            .agg(F.sum("amount").alias("_a"), F.count(F.lit(1)).alias("_n"), F.max("ts").alias("_last")))
 
 
-def interval_snapshots(slots: DataFrame, group_cols: list[str], end_col: str,
-                       interval_s: int = 10) -> DataFrame:
+def interval_snapshots(slots: DataFrame, group_cols: list[str], end: Column, interval_s: int = 10) -> DataFrame:
     """Cumulative snapshots at every interval tick inside each group, plus a final.
 
-    ``slots`` are the ``tick_sums`` of groups that include ``end_col``. Ticks are the multiples of the interval strictly
-    after the group's earliest ts and strictly before its end; a snapshot at
-    tick t covers rows with ts < t, and repeats when nothing changed. A
-    group's window holds one row per tick, not one per input row.
+    ``slots`` are the ``tick_sums`` of the groups. Ticks are the multiples of the interval strictly
+    after the group's earliest ts and strictly before its ``end``; a snapshot at
+    tick t covers rows with ts < t, and repeats when nothing changed. Each slot gives
+    the snapshots up to the next slot, and a group's last slot its final.
     """
-    step = interval_s * 1_000_000
-    groups = slots.groupBy(*group_cols).agg(
-        F.min("_first").alias("_first"), F.sum("_a").cast("long").alias("amount_sum"),
-        F.sum("_n").cast("long").alias("row_count"))
-    lo = F.unix_micros("_first")
-    hi = F.unix_micros(end_col)
-    tick_lo = lo - F.pmod(lo, F.lit(step)) + F.lit(step)
-    tick_hi = hi - F.lit(1) - F.pmod(hi - F.lit(1), F.lit(step))
-    ticks = (groups.where(tick_lo <= tick_hi)
-                   .select(*group_cols, F.explode(F.sequence(tick_lo, tick_hi, F.lit(step)))
-                           .alias("_us"))
-                   .select(*group_cols, F.timestamp_micros("_us").alias("tick"),
-                           F.lit(0).cast("long").alias("_a"), F.lit(0).cast("long").alias("_n"),
-                           F.lit(True).alias("_is_tick")))
-    upto = Window.partitionBy(*group_cols).orderBy("tick").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    merged = (slots.select(*group_cols, "tick", "_a", "_n", F.lit(False).alias("_is_tick"))
-                   .unionByName(ticks)
-                   .groupBy(*group_cols, "tick")
-                   .agg(F.sum("_a").alias("_a"), F.sum("_n").alias("_n"),
-                        F.max("_is_tick").alias("_is_tick"))
-                   .withColumn("amount_sum", F.sum("_a").over(upto).cast("long"))
-                   .withColumn("row_count", F.sum("_n").over(upto).cast("long")))
-    snaps = (merged.where(F.col("_is_tick"))
-                   .select(*group_cols, "tick", F.lit("snapshot").alias("pane"),
-                           "amount_sum", "row_count"))
-    finals = groups.select(*group_cols, (F.col(end_col) - _one_ms()).alias("tick"),
-                           F.lit("final").alias("pane"), "amount_sum", "row_count")
-    return snaps.unionByName(finals)
+    in_order = Window.partitionBy(*group_cols).orderBy("tick")
+    upto = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = slots.withColumns({"_next": F.lead("tick").over(in_order), "_sum": F.sum("_a").over(upto).cast("long"),
+                              "row_count": F.sum("_n").over(upto).cast("long")}).withColumn("_end", end)
+    start, stop = F.unix_micros("tick"), F.unix_micros(F.least("_next", "_end")) - 1
+    ticks = F.when(start <= stop, F.sequence(start, stop, F.lit(interval_s * 1_000_000).cast("long")))
+    snapshots = F.transform(ticks, lambda us: F.struct(
+        F.timestamp_micros(us).alias("tick"), F.lit("snapshot").alias("pane"), F.coalesce("_sum", F.lit(0).cast("long")).alias("amount_sum")))
+    final = F.when(F.col("_next").isNull(), F.array(F.struct(
+        (F.col("_end") - _one_ms()).alias("tick"), F.lit("final").alias("pane"), F.col("_sum").alias("amount_sum"))))
+    none = F.array().cast("array<struct<tick:timestamp,pane:string,amount_sum:bigint>>")
+    panes = F.concat(F.coalesce(snapshots, none), F.coalesce(final, none))
+    return sums.select(*group_cols, "_end", "row_count", F.inline(panes))
 
 
 def tumbling_snapshots(df: DataFrame, key: str = "payer", size_s: int = 60,
-                       interval_s: int = 10) -> DataFrame:
+                       interval_s: int = 10, rows: int | None = None) -> DataFrame:
     """Interval snapshots inside tumbling windows per key, then a final per window."""
-    assigned = assign_windows(df, "ts", f"{size_s} seconds", None)
     group = [key, "window_start", "window_end"]
-    out = interval_snapshots(tick_sums(assigned, group, interval_s), group, "window_end", interval_s)
+    slots = tick_sums(assign_windows(df, "ts", f"{size_s} seconds", None), group, interval_s, rows)
+    out = interval_snapshots(spread(slots, rows, *group), group, F.col("window_end"), interval_s)
     return out.select(key, "window_start", "window_end", "tick", "pane", "amount_sum", "row_count")
 
 
 def sessions(df: DataFrame, key: str = "payer", gap_s: int = 30,
-             bucket_s: int = 3600) -> DataFrame:
+             bucket_s: int = 3600, rows: int | None = None) -> DataFrame:
     """Add session_start: each key's rows sorted by ts form one session while
     every row is less than ``gap_s`` after the previous one.
 
@@ -190,9 +173,7 @@ def sessions(df: DataFrame, key: str = "payer", gap_s: int = 30,
     session starts, then the latest start so far. A hot key's rows spread
     over its time buckets instead of landing in one task.
     """
-    from tidepool.operators.ordering import BUCKET, running_max, with_time_bucket
-
-    b = with_time_bucket(df, "ts", bucket_s)
+    b = spread(with_time_bucket(df, "ts", bucket_s), rows, key, BUCKET)
     order = ["ts", "seq"]
     prev = running_max(b, "ts", order, "_prev_ts", keys=[key], inclusive=False)
     gap = F.expr(f"INTERVAL {int(gap_s)} SECONDS")
@@ -213,12 +194,10 @@ def session_totals(with_sessions: DataFrame, key: str = "payer", gap_s: int = 30
 
 
 def session_snapshots(with_sessions: DataFrame, key: str = "payer", gap_s: int = 30,
-                      interval_s: int = 10) -> DataFrame:
+                      interval_s: int = 10, rows: int | None = None) -> DataFrame:
     """Interval snapshots inside sessions (by their final bounds), plus finals."""
-    slots = tick_sums(with_sessions, [key, "session_start"], interval_s)
-    gap = F.expr(f"INTERVAL {int(gap_s)} SECONDS")
-    bounds = slots.groupBy(key, "session_start").agg((F.max("_last") + gap).alias("session_end"))
-    out = interval_snapshots(slots.join(bounds, [key, "session_start"]), [key, "session_start", "session_end"], "session_end",
-                             interval_s)
-    return out.select(key, "session_start", "session_end", "tick", "pane", "amount_sum",
-                      "row_count")
+    group = [key, "session_start"]
+    slots = spread(tick_sums(with_sessions, group, interval_s, rows), rows, *group)
+    end = F.max("_last").over(Window.partitionBy(*group)) + F.expr(f"INTERVAL {int(gap_s)} SECONDS")
+    out = interval_snapshots(slots, group, end, interval_s)
+    return out.select(*group, F.col("_end").alias("session_end"), "tick", "pane", "amount_sum", "row_count")

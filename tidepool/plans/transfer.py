@@ -26,6 +26,11 @@ def _transfers(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "transfers")
 
 
+def _row_count(spark: SparkSession, base: str) -> int:
+    """Rows of the table, known from its files without reading them."""
+    return _transfers(spark, base).count()
+
+
 def _timed(spark: SparkSession, base: str) -> DataFrame:
     return X.timed_transfers(_transfers(spark, base))
 
@@ -225,18 +230,19 @@ FROM ({_SESSION_SQL}) GROUP BY payer, session_start
 def payer_sessions(spark: SparkSession, base: str) -> DataFrame:
     """Each payer's sessions separated by 30 seconds of inactivity, with totals."""
     timed = _timed(spark, base).select("seq", "payer", "ts", "amount")
-    return W.session_totals(W.sessions(timed))
+    return W.session_totals(W.sessions(timed, rows=_row_count(spark, base)))
 
 
 def session_interval_snapshots(spark: SparkSession, base: str) -> DataFrame:
     """10-second cumulative snapshots inside each payer's sessions, then finals."""
     timed = _timed(spark, base).select("seq", "payer", "ts", "amount")
-    return W.session_snapshots(W.sessions(timed))
+    rows = _row_count(spark, base)
+    return W.session_snapshots(W.sessions(timed, rows=rows), rows=rows)
 
 
 def interval_snapshot_window(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Cumulative per-payer sums at every 10-second tick in 1-minute windows, then finals."""
-    result = W.tumbling_snapshots(_timed(spark, base).select("seq", "payer", "ts", "amount"))
+    result = W.tumbling_snapshots(_timed(spark, base).select("seq", "payer", "ts", "amount"), rows=_row_count(spark, base))
     if output:
         result.write.mode("overwrite").parquet(output)
         return spark.read.parquet(output)

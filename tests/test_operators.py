@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import ordering
+from tidepool.operators.flows import forwarded_payments
 from tidepool.operators.ordering import running_count, running_max, runs, scan, with_seq_bucket
 from tidepool.operators import heartbeats as H
 from tidepool.operators import windows as W
@@ -135,3 +136,11 @@ def test_session_snapshots_keep_tasks_small(spark, monkeypatch):
     spread = W.session_snapshots(W.sessions(df, rows=2000), rows=2000)
     assert spread.rdd.getNumPartitions() == 20  # small partitions are not merged again
     assert sorted(spread.collect()) == sorted(W.session_snapshots(W.sessions(df)).collect())
+
+
+def test_forwarded_payments_keep_tasks_small(spark, monkeypatch):
+    df = _payments(spark)
+    monkeypatch.setattr(ordering, "TASK_ROWS", 100)
+    plan = forwarded_payments(df, count=2000)._jdf.queryExecution().toString()
+    assert "REPARTITION_BY_NUM" in plan  # small partitions are not merged again
+    assert sorted(forwarded_payments(df, count=2000).collect()) == sorted(forwarded_payments(df).collect())

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.ordering import spread
+
 
 def payment_bursts(transfers: DataFrame, at_least: int, seconds: int = 3) -> DataFrame:
     """Times in which a payer makes ``at_least`` transfers within ``seconds``.
@@ -41,12 +43,13 @@ def payment_bursts(transfers: DataFrame, at_least: int, seconds: int = 3) -> Dat
                     "transfers", "amount_sum", "peak"))
 
 
-def forwarded_payments(transfers: DataFrame, minutes: int = 10) -> DataFrame:
+def forwarded_payments(transfers: DataFrame, minutes: int = 10, count: int | None = None) -> DataFrame:
     """Received transfers whose payee pays within ``minutes`` afterwards, with what it paid.
 
     ``transfers`` has seq, payer, payee, ts and amount. Time is cut into slots of
     ``minutes``: what follows a transfer is the rest of its own slot and the
-    beginning of the next one, and both are running sums within a slot.
+    beginning of the next one, and both are running sums within a slot. With
+    ``count``, the number of transfers, no task sorts many of them at a time.
     """
     span = minutes * 60_000
     ms, none = F.unix_millis("ts"), F.lit(None).cast("long")
@@ -57,6 +60,7 @@ def forwarded_payments(transfers: DataFrame, minutes: int = 10) -> DataFrame:
         F.col("payee").alias("account"), "seq", F.col("amount").alias("received"), ms.alias("received_ms"), F.inline(ends)
     ).withColumns({"paid": none, "paid_ms": none})
     rows = paid.unionByName(received).withColumn("slot", F.floor(F.col("ms") / span))
+    rows = spread(rows, count and 3 * count, "account", "slot")  # a payment, a receipt and the end of its time
     slot = Window.partitionBy("account", "slot")
     later = slot.orderBy(F.desc("ms")).rangeBetween(Window.unboundedPreceding, -1)
     until = slot.orderBy("ms").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -65,8 +69,7 @@ def forwarded_payments(transfers: DataFrame, minutes: int = 10) -> DataFrame:
         return F.when(F.col("is_end"), value.over(until)).otherwise(value.over(later))
 
     return (rows.withColumns({"sum": reached(F.sum("paid")), "n": reached(F.count("paid_ms")), "first": reached(F.min("paid_ms"))})
-            .filter("seq IS NOT NULL").groupBy("seq", "account", "received_ms", "received")
+            .filter("seq IS NOT NULL AND n > 0").groupBy("seq", "account", "received_ms", "received")
             .agg(F.coalesce(F.sum("sum"), F.lit(0)).alias("forwarded"), F.sum("n").alias("payments"), F.min("first").alias("first"))
-            .filter("payments > 0")
             .select("seq", "account", F.timestamp_millis("received_ms").alias("received_ts"), "received", "forwarded", "payments",
                     F.timestamp_millis("first").alias("first_payment_ts")))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidepool.operators import transfers as X
 from tidepool.operators import windows as W
 from tidepool.operators.flows import forwarded_payments, payment_bursts
+from tidepool.operators.ordering import spread
 from tidepool.session import scratch_path, use_utc
 from tidepool.sources.tables import read_table
 
@@ -316,7 +317,8 @@ _FIRST_DELIVERIES_SQL = f"SELECT * FROM ({TIMED_TRANSFERS_SQL}) QUALIFY row_numb
 def _first_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Transfers with a valid time; of those delivered again only the first."""
     columns = F.struct("seq", "payer", "payee", "ts", "amount")
-    return _timed(spark, base).groupBy("txn_id").agg(F.min_by(columns, "seq").alias("t")).select("t.*")
+    timed = spread(_timed(spark, base), _row_count(spark, base), "txn_id")
+    return timed.groupBy("txn_id").agg(F.min_by(columns, "seq").alias("t")).select("t.*")
 
 
 PAYER_BURST_ALERT_SQL = f"""
@@ -350,5 +352,5 @@ FROM d x JOIN d y ON y.payer = x.payee AND y.ts > x.ts AND y.ts <= x.ts + INTERV
 def forwarded_money(spark: SparkSession, base: str, output: str | None = None, minutes: int = 10) -> DataFrame:
     """Transfers whose payee pays money on within minutes, to find accounts that only pass it through."""
     out = output or scratch_path(spark, "forwarded")
-    forwarded_payments(_first_deliveries(spark, base), minutes).write.mode("overwrite").parquet(out)
+    forwarded_payments(_first_deliveries(spark, base), minutes, _row_count(spark, base)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import ordering
+from tidepool.operators.audit import audit_replay
 from tidepool.operators.flows import forwarded_payments
 from tidepool.operators.ordering import running_count, running_max, runs, scan, with_seq_bucket
 from tidepool.operators import heartbeats as H
@@ -144,3 +145,17 @@ def test_forwarded_payments_keep_tasks_small(spark, monkeypatch):
     plan = forwarded_payments(df, count=2000)._jdf.queryExecution().toString()
     assert "REPARTITION_BY_NUM" in plan  # small partitions are not merged again
     assert sorted(forwarded_payments(df, count=2000).collect()) == sorted(forwarded_payments(df).collect())
+
+
+def test_audit_replay_trace(spark):
+    # Payments made up for the test; the third comes late and counts at the time of the second.
+    rows = [(seq, payer, dt.datetime.fromtimestamp(s, UTC), amount)
+            for seq, payer, s, amount in [(1, "b", 10.5, 1), (2, "a", 11.5, 2), (3, "b", 10.0, 4)]]
+    df = spark.createDataFrame(rows, "seq long, payer string, ts timestamp, amount long")
+    found = sorted(audit_replay(df, width=2, count=3).collect(), key=lambda r: r.audit_no)
+    assert [(r.audit_no, r.payer, r.window_start.timestamp(), r.pane, r.amount_sum) for r in found] == [
+        (1, "b", 9, "early", 1), (2, "a", 11, "early", 2), (3, "a", 9, "early", 2), (4, "b", 10, "early", 5),
+        (5, "b", 8, "final", 1), (6, "a", 9, "final", 2), (7, "b", 9, "final", 5), (8, "a", 10, "final", 2),
+        (9, "b", 10, "final", 5), (10, "a", 11, "final", 2), (11, "b", 11, "final", 4)]
+    assert found[8].line == ("sink -> key: b, date: 1970-01-01 00:00:10.500, value: 5, "
+                             "ts: 1970-01-01 00:00:12.999, sinkCount=9")

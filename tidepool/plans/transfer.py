@@ -261,7 +261,7 @@ def transfer_window_audit(spark: SparkSession, base: str, output: str | None = N
     from tidepool.operators.audit import audit_replay
 
     out = output or scratch_path(spark, "transfer-audit")
-    emissions = audit_replay(_timed(spark, base))
+    emissions = audit_replay(_timed(spark, base), count=_row_count(spark, base))
     emissions.write.mode("overwrite").parquet(f"{out}/table")
     result = spark.read.parquet(f"{out}/table")
     result.orderBy("audit_no").select("line").write.mode("overwrite").text(f"{out}/log")

@@ -4,11 +4,13 @@ import hashlib
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidepool.llm import alignment
+from tidepool.llm.common import stage
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
 BYTES, PIECES = os.path.join(FOLDER, "byte_bpe_50k.json"), os.path.join(FOLDER, "piece_bpe_32k.model")
@@ -79,3 +81,12 @@ def test_empty_table_and_repeated_rows(spark):
     found = alignment.alignment_summary(spark.createDataFrame([(1, "again"), (1, "again"), (None, None)], schema), BYTES, PIECES)
     assert sorted(r.n_a for r in found.collect()) == [0, 1, 1]
     assert alignment.alignment_summary(spark.createDataFrame([(1, None)], schema), BYTES, PIECES).count() == 1
+
+
+def test_row_groups_of_large_rows_stay_small(spark):
+    rows = spark.range(0, 60, numPartitions=1).selectExpr("id", "repeat(sha2(string(id), 512), 16384) AS data")  # 2 MB each
+    staged = stage(rows, "large", large_rows=True)
+    (path,) = staged.inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file://"))
+    assert max(file.metadata.row_group(i).num_rows for i in range(file.num_row_groups)) <= 4
+    assert staged.count() == 60

@@ -379,7 +379,7 @@ def alignment_summary(docs: DataFrame, byte_tokenizer: str, piece_model: str) ->
     an empty digest. Repeated rows count each time.
     """
     blocks = stage(align_blocks(docs, byte_tokenizer, piece_model, describe=sha256_or_empty)
-                   .withColumnRenamed("groups", "groups_sha256"), "aligned")
+                   .withColumnRenamed("groups", "groups_sha256"), "aligned", large_rows=True)
     columns = ["doc_id", *COUNT_COLUMNS, "groups_sha256", "n_words", "words", "word_links", "link_pair"]
     joined = blocks.select("block", *columns).join(link_counts(blocks), "block", "left")
     known = F.coalesce("known", F.array().cast("array<struct<place:int,total:bigint,most:boolean>>"))

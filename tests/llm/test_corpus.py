@@ -4,10 +4,13 @@ import os
 import re
 import zlib
 from collections import defaultdict
+from contextlib import redirect_stdout
+from io import StringIO
 from itertools import islice, product
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -173,6 +176,33 @@ def test_packing_restores_all_tokens(docs, odd_texts):
             assert zlib.crc32(ids[r.start:r.start + r.length].tobytes()) == r.ids_crc32
 
 
+def test_packing_moves_ids_once(spark, odd_texts, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 500)
+    rows = [(i % 70 or None, f"{text or ''} {'word ' * (i * 7 % 300)}") for i, (_, text, _, _) in enumerate(odd_texts * 5)]
+    packed = packing.pack_documents(spark.createDataFrame(rows, "doc_id long, text string"), path, capacity=packing.Capacity(tokens=256))
+    with redirect_stdout(StringIO()) as plan:
+        packed.explain()
+    assert plan.getvalue().count("Exchange") == 1
+    found = packed.toPandas()
+    assert (found.piece == 0).sum() == len(rows) and (found.sequence_id.to_numpy() >> 32).max() > 0
+    assert (found.ids.map(len) == 4 * found.length).all()
+    for _, sequence in found.sort_values("offset").groupby("sequence_id"):
+        assert (sequence.offset == sequence.length.cumsum() - sequence.length).all() and sequence.length.sum() <= 256
+
+
+def test_frequent_words_stay_encoded(monkeypatch):
+    monkeypatch.setattr(packing, "_CACHED_WORDS", 10)
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    learnt = []
+    learn = tokens._learn
+    monkeypatch.setattr(tokens, "_learn", lambda hashes, texts: (learnt.extend(texts), learn(hashes, texts)))
+    for k in range(20):
+        text = "often seen " + " ".join(f"once{k}x{i}" for i in range(4))
+        assert [i.tolist() for i in tokens.encode(pa.array([text]))] == [tokens.encoder.encode(text, add_special_tokens=False).ids]
+    assert learnt.count("often") == 1
+
+
 def test_best_fit_respects_every_capacity():
     lengths = np.random.default_rng(1).integers(1, 60, 400)
     capacity = packing.Capacity(tokens=100, documents=5, cost=3000)

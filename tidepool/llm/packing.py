@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidepool.llm.common import read_table, stage
+from tidepool.llm.common import read_table
 from tidepool.llm.words import find_words, text_blocks
 
 PIECES_PER_GROUP = 20_000
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _PORTION = 2_000  # words encoded at a time; the encoder's own records are a hundred times larger than the ids
 
 
@@ -46,35 +46,55 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
-        self._forget()
-
-    def _forget(self) -> None:
         self.words = np.zeros(0, np.uint64)  # sorted hashes
         self.begins, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = np.zeros(0, np.int64)  # blocks of text that held the word
         self.ids = np.zeros(0, np.uint32)
 
+    def _forget(self) -> None:
+        """Drop the words that came up once, or all if that would not free half of the room."""
+        keep = np.flatnonzero(self.uses > 1)
+        if len(keep) > _CACHED_WORDS // 2:
+            keep = keep[:0]
+        sizes = self.sizes[keep]
+        begins = np.cumsum(sizes) - sizes
+        self.ids = self.ids[np.repeat(self.begins[keep] - begins, sizes) + np.arange(sizes.sum())]
+        self.words, self.begins, self.sizes, self.uses = self.words[keep], begins, sizes, np.zeros(len(keep), np.int64)
+
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
-        codes = [np.array(code.ids, np.uint32) for at in range(0, len(texts), _PORTION)
-                 for code in self.encoder.encode_batch_fast(texts[at:at + _PORTION], add_special_tokens=False)]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes))
-        new = np.concatenate(codes)
-        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(sizes) - sizes])
+        ids, sizes = [self.ids], [self.sizes]
+        for at in range(0, len(texts), _PORTION):
+            portion = texts[at:at + _PORTION]
+            # One call for many words, on this thread: Spark already runs a task on every core.
+            code = self.encoder.encode(portion, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(code.ids, np.uint32))
+            sizes.append(np.bincount(np.array(code.word_ids, np.int64), minlength=len(portion)))
+        new = np.concatenate(sizes[1:])
+        begins = np.concatenate([self.begins, len(self.ids) + np.cumsum(new) - new])
         words = np.concatenate([self.words, hashes])
         order = np.argsort(words, kind="stable")
-        self.ids = np.concatenate([self.ids, new])
-        self.words, self.begins, self.sizes = words[order], begins[order], np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate(ids)
+        self.words, self.begins, self.sizes = words[order], begins[order], np.concatenate(sizes)[order]
+        self.uses = np.concatenate([self.uses, np.zeros(len(hashes), np.int64)])[order]
+
+    def _held(self, hashes: np.ndarray) -> np.ndarray:
+        if not len(self.words):
+            return np.zeros(len(hashes), bool)
+        return self.words[np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)] == hashes
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         if len(self.words) > _CACHED_WORDS:
             self._forget()
         words = find_words(texts)
         distinct, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        missing = np.flatnonzero(~np.isin(distinct, self.words, assume_unique=True))
+        missing = np.flatnonzero(~self._held(distinct))
         if len(missing):
             data, places = words.data.tobytes(), first[missing]
             self._learn(distinct[missing], [data[a:b].decode("utf-8", "replace") for a, b in zip(
                 words.starts[places].tolist(), words.ends[places].tolist(), strict=True)])
-        place = np.searchsorted(self.words, distinct)[inverse]
+        place = np.searchsorted(self.words, distinct)
+        self.uses[place] += 1
+        place = place[inverse]
         sizes = self.sizes[place]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         ids = self.ids[np.repeat(self.begins[place] - ends[:-1], sizes) + np.arange(ends[-1])]
@@ -89,11 +109,12 @@ def _tokenizer(path: str) -> WordTokens:
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int,
-             id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+             id_col: str = "doc_id", text_col: str = "text", narrow: bool = False) -> DataFrame:
     """Pieces of at most ``max_tokens`` ids: doc_id, piece, start, length, ids.
 
     Each document ends with ``end_id``; a null text is that id alone. ``ids``
-    are little-endian unsigned 32-bit numbers.
+    are little-endian unsigned 32-bit numbers. With ``narrow``, those of a piece
+    take 16 bits each where all of them fit.
     """
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +125,8 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int,
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                     for k, start in enumerate(range(0, len(ids), max_tokens)):
                         cut = ids[start:start + max_tokens]
-                        out.append((doc_id, k, start, len(cut), cut.tobytes()))
+                        width = "<u2" if narrow and cut.max() < 1 << 16 else "<u4"
+                        out.append((doc_id, k, start, len(cut), cut.astype(width).tobytes()))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out, strict=True), types, strict=True)],
                     ["doc_id", "piece", "start", "length", "ids"])
@@ -161,21 +183,45 @@ def best_fit(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.nd
     return where, offset
 
 
-def pack(pieces: DataFrame, capacity: Capacity = Capacity()) -> DataFrame:
-    """Add sequence_id and offset to ``pieces`` (piece_id, length).
+def pack(pieces: DataFrame, groups: int, capacity: Capacity = Capacity()) -> DataFrame:
+    """Add sequence_id and offset to ``pieces`` (doc_id, piece, start, length, ids).
 
-    Returns piece_id, sequence_id and offset. ``piece_id`` must be unique.
+    Pieces are dealt into ``groups`` and moved once. Each comes in two rows, one
+    without its ids. Those sort first, so a task knows all lengths of a group before
+    the ids pass through it. Pieces that agree in id, number and length may swap places.
     """
-    groups = max(1, round(pieces.count() / PIECES_PER_GROUP))
-
-    def packed(table: pa.Table) -> pa.Table:
-        where, offset = best_fit(table["length"].to_numpy(), capacity)
-        group = table["group"][0].as_py()
-        return pa.table({"piece_id": table["piece_id"], "sequence_id": (group << 32) + where, "offset": offset})
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths: list[np.ndarray] = []
+        done = 0  # pieces of the group that have passed with their ids
+        for batch in batches:
+            if not len(batch):
+                continue
+            full = batch["ids"].is_valid().to_numpy(zero_copy_only=False)
+            part = 2 * batch["group"].to_numpy() + full
+            cuts = np.flatnonzero(np.diff(part, prepend=-1, append=-1)).tolist()
+            for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+                rows = batch.slice(a, b - a)
+                if not full[a]:
+                    if done:
+                        lengths, done = [], 0
+                    lengths.append(rows["length"].to_numpy())
+                    continue
+                if not done:
+                    where, offset = best_fit(np.concatenate(lengths), capacity)
+                    where += rows["group"][0].as_py() << 32
+                ids = [np.frombuffer(i, "<u4" if len(i) == 4 * n else "<u2").astype("<u4").tobytes()
+                       for i, n in zip(rows["ids"].to_pylist(), rows["length"].to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows[c] for c in ("doc_id", "piece", "start", "length")), pa.array(ids, pa.binary()),
+                     pa.array(where[done:done + b - a]), pa.array(offset[done:done + b - a])],
+                    ["doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"])
+                done += b - a
 
-    dealt = pieces.select("piece_id", "length",
-                          F.pmod(F.xxhash64("piece_id"), F.lit(groups)).cast("long").alias("group"))
-    return dealt.groupBy("group").applyInArrow(packed, "piece_id long, sequence_id long, offset long")
+    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
+    return (dealt.withColumn("ids", F.explode(F.array(F.lit(None).cast("binary"), "ids")))
+            .repartition(groups, "group")
+            .sortWithinPartitions("group", F.col("ids").isNotNull(), "doc_id", "piece", "length")
+            .mapInArrow(placed, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
@@ -186,9 +232,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1,
     length, ids, sequence_id and offset. Rows that repeat an id are packed like
     any others; other columns of ``docs`` are ignored.
     """
-    pieces = stage(tokenize(docs, tokenizer, end_id, capacity.tokens)
-                   .withColumn("piece_id", F.monotonically_increasing_id()), "pieces")
-    return pieces.join(pack(pieces, capacity), "piece_id").drop("piece_id")
+    # About as many pieces as there will be; a token has some four bytes.
+    about = docs.agg(F.sum(1 + F.coalesce(F.octet_length("text"), F.lit(0)) / (4 * capacity.tokens))).first()[0] or 0
+    return pack(tokenize(docs, tokenizer, end_id, capacity.tokens, narrow=True),
+                max(1, round(about / PIECES_PER_GROUP)), capacity)
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

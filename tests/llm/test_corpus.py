@@ -130,6 +130,31 @@ def test_similar_documents_equal_brute_force(spark, odd_texts, shingle, percent)
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_large_groups_of_near_copies_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    texts = [[f"word{k}" for k in range(1000)]]
+    for i in range(240):  # copies of that text, most of them near it but not near each other
+        words = [f"word{k}" for k in range(1000)]
+        for k in rng.choice(1000, rng.integers(20, 60), replace=False):
+            words[k] = f"new{i}x{k}"
+        texts.append(words)
+        if i % 12 == 0:  # and a copy of the copy
+            texts.append([*words[:50], f"again{i}", *words[51:]])
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    sets = [{tuple(t[k:k + 3]) for k in range(998)} for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    compared, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *more: (compared.append(pairs.count()), linked(pairs, *more))[1])
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(rows, percent=80).collect()}
+    assert found == dict(enumerate(group))
+    assert 20 < len(set(group)) < 240 and compared[1] < 20 * len(texts)
+
+
 def test_pipeline_drops_copies_with_a_few_changes(spark):
     words = [f"w{i}" for i in range(100)]
     changed = [*words[:30], "new", *words[31:70], "new", *words[71:]]  # 86 of 106 five-word runs are shared

@@ -188,7 +188,7 @@ def pack(pieces: DataFrame, groups: int, capacity: Capacity = Capacity()) -> Dat
 
     Pieces are dealt into ``groups`` and moved once. Each comes in two rows, one
     without its ids. Those sort first, so a task knows all lengths of a group before
-    the ids pass through it. Pieces that agree in id, number and length may swap places.
+    the ids pass through it.
     """
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths: list[np.ndarray] = []
@@ -218,9 +218,10 @@ def pack(pieces: DataFrame, groups: int, capacity: Capacity = Capacity()) -> Dat
                 done += b - a
 
     dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).cast("long"))
-    return (dealt.withColumn("ids", F.explode(F.array(F.lit(None).cast("binary"), "ids")))
+    return (dealt.withColumn("row", F.monotonically_increasing_id())
+            .withColumn("ids", F.explode(F.array(F.lit(None).cast("binary"), "ids")))
             .repartition(groups, "group")
-            .sortWithinPartitions("group", F.col("ids").isNotNull(), "doc_id", "piece", "length")
+            .sortWithinPartitions("group", F.col("ids").isNotNull(), "row")
             .mapInArrow(placed, "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"))
 
 

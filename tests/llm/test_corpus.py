@@ -155,6 +155,24 @@ def test_large_groups_of_near_copies_are_not_compared_in_pairs(spark, monkeypatc
     assert 20 < len(set(group)) < 240 and compared[1] < 20 * len(texts)
 
 
+def test_copies_that_all_have_many_changes_are_not_compared_in_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    texts = []
+    for i in range(200):  # none is typical: each is as far from all others
+        words = [f"word{k}" for k in range(1000)]
+        for k in rng.choice(1000, 70, replace=False):
+            words[k] = f"new{i}x{k}"
+        texts.append((i, " ".join(words)))
+        if i % 10 == 0:
+            texts.append((1000 + i, " ".join([*words[:50], f"again{i}", *words[51:]])))
+    rows = spark.createDataFrame(texts, "doc_id long, text string")
+    compared, linked = [], jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *more: (compared.append(pairs.count()), linked(pairs, *more))[1])
+    found = {r.doc_id: r.component_id for r in jaccard.similar_documents(rows, percent=80).collect()}
+    assert found == {i: i % 1000 for i, _ in texts}
+    assert compared[1] < 5 * len(texts)
+
+
 def test_pipeline_drops_copies_with_a_few_changes(spark):
     words = [f"w{i}" for i in range(100)]
     changed = [*words[:30], "new", *words[31:70], "new", *words[71:]]  # 86 of 106 five-word runs are shared

@@ -2,6 +2,8 @@
 
 import math
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,21 @@ def test_large_components_stay_exact(spark):
     found = vector_search.top_inner_products(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") == 4, k=11)
     assert sorted(map(tuple, found.collect())) == _plain(
         [(r.vec_id, r.embedding) for r in spark.createDataFrame(rows, SCHEMA).collect()], lambda i: i == 4, 11)
+
+
+def test_an_id_with_two_vectors_asks_with_both(spark):
+    usable = [(0, [1.0, 0.0]), (0, [0.0, 2.0]), (1, [0.5, 0.75]), (2, [-1.0, 1.0]), (3, [3.0, -4.0]), (3, [0.25, 0.125])]
+    found = vector_search.top_inner_products(spark.createDataFrame([(*r, "", "") for r in usable], SCHEMA), F.col("vec_id") == 0, k=3)
+    scores = {(-sum(int(x * 256) * int(y * 256) for x, y in zip(a, b, strict=True)), i) for q, a in usable if not q for i, b in usable if i}
+    assert sorted(map(tuple, found.collect())) == [(0, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:3], 1)]
+
+
+def test_tasks_pass_on_only_vectors_that_reach_the_score():
+    rng = np.random.default_rng(3)
+    queries, vectors = rng.integers(-9, 10, (7, 6)), rng.integers(-9, 10, (500, 6))
+    scores = queries @ vectors.T
+    floor = np.sort(scores, axis=1)[:, -4]
+    rows = pa.RecordBatch.from_pydict({"vector": range(500), "first_id": range(1000, 1500), "v": vectors.tolist()})
+    found = [r for batch in vector_search._reaching(queries, 2, floor)(iter([rows])) for r in batch.to_pylist()]
+    assert sorted((r["query"], r["vector"], r["first_id"], r["score"]) for r in found) == [
+        (q, v, 1000 + v, scores[q, v]) for q in range(7) for v in range(500) if scores[q, v] >= floor[q]]

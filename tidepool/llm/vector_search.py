nearest_vectors: finish a vector's score in the task that holds it

Symptom: The cost of the exact vector search grows much faster than the number of vectors.
Evidence: With 5 times the vectors, shuffled data grew from 23 to 252 MB. The two slices of a vector lay in different tasks, so every entry above the cutoff, 2.8 million for 1,026 queries, was computed twice, joined with the missing slice and grouped three times.
Fix: Keep the slices of a vector together. The task that finds an entry adds the vector's other parts at once and passes on only vectors that reach the score of the first phase. The separate table of slices is no longer written.
Effect: at 0.6 GB of input CPU 334 -> 145 s, shuffle 0.36 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.06 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 201 -> 101 MB; at 6 GB of input CPU 6840 -> 1316 s, shuffle 28.23 -> 0.34 GB, spill 5.13 -> 0.00 GB, read 1.84 -> 1.02 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 1074 -> 138 MB; with hot keys, at 0.6 GB of input CPU 271 -> 192 s, shuffle 0.28 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.06 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 172 -> 101 MB.

@@ -7,7 +7,10 @@ own: a vector's score is the sum of its slices' scores.
    vectors found there give a score that at least k vectors reach.
 2. That score divided by the number of lists is the cutoff: a vector below it in
    every list cannot reach the score. Every list gives all entries from it on.
-3. The vectors found are scored exactly where a list did not give its part.
+3. The vectors found are scored exactly with the parts of the other lists.
+
+A vector's slices stay in one task, so the third phase needs no exchange: tasks pass on
+only vectors that reach the score, however many entries their lists give.
 
 Equal vectors are searched once, by their smallest ids, so a vector that a third of
 all rows repeat costs no more than any other. Queries go in blocks of bounded size.
@@ -37,10 +40,6 @@ def whole_numbers(vector: Column, scale: int = 256) -> Column:
     return F.when(usable, F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("long")))
 
 
-def _every(vector: Column, step: int, first: int) -> Column:
-    return F.filter(vector, lambda _, i: i % step == first)
-
-
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), width)
 
@@ -60,78 +59,49 @@ def _best(query: np.ndarray, score: np.ndarray, k: int) -> np.ndarray:
     return order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
 
 
-def _list_heads(queries: np.ndarray, parts: int, k: int):
-    """Phase one for one block of queries: each task's ``k`` highest entries per query and list."""
-    def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept = {}
-        for part, vectors, numbers in _slices(batches, len(queries)):
-            scores = _products(queries[:, part::parts], vectors)
-            top = np.argpartition(-scores, min(k, scores.shape[1]) - 1, axis=1)[:, :k]
-            query = np.repeat(np.arange(len(queries)), top.shape[1])
-            new = query, numbers[top].ravel(), np.take_along_axis(scores, top, 1).ravel()
-            if part in kept:
-                new = tuple(map(np.concatenate, zip(kept[part], new, strict=True)))
-                best = _best(new[0], new[2], k)
-                new = tuple(c[best] for c in new)
-            kept[part] = new
-        for part, (query, vector, score) in kept.items():
-            yield _entries(query, vector, np.full(len(query), part), score)
-
-    return heads
-
-
-def _list_entries(queries: np.ndarray, parts: int, floor: np.ndarray):
-    """Phase two: all entries whose score times ``parts`` reaches the query's ``floor``."""
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutoff = -(-floor // parts)
-        for part, vectors, numbers in _slices(batches, len(queries)):
-            scores = _products(queries[:, part::parts], vectors)
-            query, place = np.nonzero(scores >= cutoff[:, None])
-            yield _entries(query, numbers[place], np.full(len(query), part), scores[query, place])
-
-    return entries
-
-
-def _slices(batches: Iterator[pa.RecordBatch], n_queries: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Rows of a batch by list, few enough that their scores for all queries fit."""
-    step = max(1, _SCORES // max(1, n_queries))
+def _list_scores(batches: Iterator[pa.RecordBatch], queries: np.ndarray,
+                 parts: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    """Rows of a batch with their scores for all queries in every list, few enough that these fit."""
+    step = max(1, _SCORES // (parts * max(1, len(queries))))
     for batch in batches:
-        part = batch["part"].to_numpy()
-        for p in np.unique(part).tolist():
-            rows = batch.filter(pa.array(part == p))
-            vectors = _matrix(rows["slice"], len(rows["slice"][0]))
-            numbers = rows["vector"].to_numpy()
-            for i in range(0, len(numbers), step):
-                yield p, vectors[i:i + step], numbers[i:i + step]
-
-
-def _entries(query: np.ndarray, vector: np.ndarray, part: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(query, pa.int32()), pa.array(vector, pa.int64()), pa.array(part, pa.int32()), pa.array(score, pa.int64())],
-        ["query", "vector", "part", "score"])
-
-
-ENTRY = "query int, vector long, part int, score long"
-
-
-def _exact_scores(entries: DataFrame, lists: DataFrame, queries: np.ndarray, parts: int) -> DataFrame:
-    """Phase three: query, vector and whole score, computing only the parts not given."""
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            query, part = batch["query"].to_numpy(), batch["part"].to_numpy()
-            for p in np.unique(part).tolist():
-                chosen = part == p
-                rows = batch.filter(pa.array(chosen))
-                vectors = _matrix(rows["slice"], len(rows["slice"][0]))
-                score = np.einsum("ij,ij->i", queries[query[chosen], p::parts], vectors)
-                yield _entries(query[chosen], rows["vector"].to_numpy(), part[chosen], score)
+        vectors = _matrix(batch["v"], queries.shape[1])
+        for i in range(0, len(vectors), step):
+            yield batch.slice(i, step), [_products(queries[:, p::parts], vectors[i:i + step, p::parts]) for p in range(parts)]
+
+
+def _leading(queries: np.ndarray, parts: int, k: int):
+    """Phase one for one block of queries: the ``k`` best exact scores among the highest entries of a task's lists."""
+    def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = [np.zeros(0, np.int64)] * 2
+        for rows, lists in _list_scores(batches, queries, parts):
+            n = len(rows)
+            heads = [np.argpartition(-scores, min(k, n) - 1, axis=1)[:, :k] for scores in lists]
+            # A vector that leads several lists counts once.
+            query, place = np.divmod(np.unique(np.hstack(heads) + n * np.arange(len(queries))[:, None]), n)
+            new = query, sum(scores[query, place] for scores in lists)
+            kept = [np.concatenate(c) for c in zip(kept, new, strict=True)]
+            best = _best(*kept, k)
+            kept = [c[best] for c in kept]
+        yield pa.RecordBatch.from_arrays([pa.array(kept[0], pa.int32()), pa.array(kept[1], pa.int64())], ["query", "score"])
+
+    return leading
+
+
+def _reaching(queries: np.ndarray, parts: int, floor: np.ndarray):
+    """Phases two and three: of all entries whose score times ``parts`` reaches the query's ``floor``,
+    the vectors whose exact score reaches it."""
+    def reaching(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cutoff = -(-floor // parts)
+        for rows, lists in _list_scores(batches, queries, parts):
+            query, place = np.nonzero(np.logical_or.reduce([scores >= cutoff[:, None] for scores in lists]))
+            score = sum(scores[query, place] for scores in lists)
+            reached = score >= floor[query]
+            found = rows.select(["vector", "first_id"]).take(pa.array(place[reached]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(query[reached], pa.int32()), *found.columns, pa.array(score[reached], pa.int64())],
+                ["query", "vector", "first_id", "score"])
 
-    given = entries.groupBy("query", "vector").agg(F.sum("score").alias("score"), F.collect_set("part").alias("given"))
-    all_parts = F.array(*[F.lit(p) for p in range(parts)])
-    missing = given.select("query", "vector", F.explode(F.array_except(all_parts, "given")).alias("part"))
-    resolved = missing.join(lists, ["vector", "part"]).select("query", "vector", "part", "slice").mapInArrow(scored, ENTRY)
-    return (given.select("query", "vector", "score").unionByName(resolved.select("query", "vector", "score"))
-            .groupBy("query", "vector").agg(F.sum("score").alias("score")))
+    return reaching
 
 
 def _top(scored: DataFrame, keys: list[str], order: list[Column], k: int) -> DataFrame:
@@ -162,8 +132,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, parts:
     named = _top(rows.select("id", "v").distinct(), ["v"], [F.col("id")], k + 1)
     distinct = stage(named.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
                      .withColumn("vector", F.monotonically_increasing_id()), "distinct-vectors")
-    lists = stage(distinct.select("vector", F.posexplode(F.array(*[_every(F.col("v"), parts, p) for p in range(parts)]))
-                                  .alias("part", "slice")).repartition("part", "vector"), "lists")
+    lists = distinct.select("vector", F.col("ids")[0].alias("first_id"), "v")
 
     asked = rows.filter("asks").select("v").distinct()
     blocks = -(-asked.count() // QUERIES_PER_BLOCK)
@@ -173,17 +142,15 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, parts:
     for block in range(blocks):
         table = asked.filter(F.col("block") == block).select("v").toArrow()
         queries = _matrix(table["v"].combine_chunks(), width)
-        heads = _top(lists.mapInArrow(_list_heads(queries, parts, k + 1), ENTRY),
-                     ["query", "part"], [F.col("score").desc()], k + 1).drop("rank")
-        floors = (_top(_exact_scores(heads, lists, queries, parts), ["query"], [F.col("score").desc()], k + 1)
+        floors = (_top(lists.select("v").mapInArrow(_leading(queries, parts, k + 1), "query int, score long"),
+                       ["query"], [F.col("score").desc()], k + 1)
                   .groupBy("query").agg(F.min("score").alias("floor"), F.count(F.lit(1)).alias("n")).toArrow())
         floor = np.full(len(queries), np.iinfo(np.int64).min // 2)  # with fewer vectors, all are needed
         enough = floors["n"].to_numpy() > k
         floor[floors["query"].to_numpy()[enough]] = floors["floor"].to_numpy()[enough]
-        entries = lists.mapInArrow(_list_entries(queries, parts, floor), ENTRY)
-        found = _top(_exact_scores(entries, lists, queries, parts)
-                     .join(distinct.select("vector", "ids"), "vector"),
-                     ["query"], [F.col("score").desc(), F.col("ids")[0]], k + 1)
+        found = _top(lists.mapInArrow(_reaching(queries, parts, floor), "query int, vector long, first_id long, score long"),
+                     ["query"], [F.col("score").desc(), F.col("first_id")], k + 1)
+        found = F.broadcast(found).join(distinct.select("vector", "ids"), "vector")  # k + 1 rows for each query of the block
         asked_by = spark.createDataFrame(pa.table({"query": pa.array(range(len(queries)), pa.int32()), "v": table["v"]}))
         (found.select("query", "score", F.explode("ids").alias("vec_id"))
          .groupBy("query").agg(F.collect_list(F.struct("score", "vec_id")).alias("found"))
